@@ -18,14 +18,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it arrived in fewer splits.
+
+    A small Parquet file with one row group is read by a single task, which
+    would then evaluate every regex alone. Large inputs already arrive in
+    many splits and pass through unchanged, without an extra shuffle.
+    """
+    parallelism = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= parallelism:
+        return frame
+    return frame.repartition(parallelism)
+
+
+def read_feed(spark: SparkSession, data_dir: str, spread_rows: bool = True) -> DataFrame:
     """review_feed: one typed review record per row, in feed order ``seq``."""
-    return spark.read.parquet(table_path(data_dir, "review_feed")).select(*FEED_COLUMNS)
+    feed = spark.read.parquet(table_path(data_dir, "review_feed")).select(*FEED_COLUMNS)
+    return spread(feed) if spread_rows else feed
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_lines(spark: SparkSession, data_dir: str, spread_rows: bool = True) -> DataFrame:
     """review_lines: one landed JSON Lines line per row, before parsing."""
-    return spark.read.parquet(table_path(data_dir, "review_lines")).select(*LINE_COLUMNS)
+    lines = spark.read.parquet(table_path(data_dir, "review_lines")).select(*LINE_COLUMNS)
+    return spread(lines) if spread_rows else lines
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
