@@ -7,6 +7,7 @@ them gets a pruned Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 FEED_COLUMNS = ("seq", "landed_at", "id", "source", "text", "created_at", "rating")
 RAW_REVIEW_COLUMNS = ("seq", "id", "source", "text", "created_at", "rating")
@@ -14,6 +15,19 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "line")
 LABEL_COLUMNS = ("seq", "lang", "annotator", "labeled_at")
 
 
+FEED_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("landed_at", TimestampType()),
+        StructField("id", StringType()),
+        StructField("source", StringType()),
+        StructField("text", StringType()),
+        StructField("created_at", StringType()),
+        StructField("rating", IntegerType()),
+    ]
+)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -46,3 +60,13 @@ def read_lines(spark: SparkSession, data_dir: str, spread_rows: bool = True) ->
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """lang_labels: human language tags for a sample of feed rows."""
     return spark.read.parquet(table_path(data_dir, "lang_labels")).select(*LABEL_COLUMNS)
+
+
+def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Feed rows as a stream of Parquet files landing in ``landing_dir``, oldest file first."""
+    return (
+        spark.readStream.schema(FEED_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(landing_dir)
+        .select(*FEED_COLUMNS)
+    )
