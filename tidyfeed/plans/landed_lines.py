@@ -181,3 +181,15 @@ def dedup_first_landed_verdicts(spark: SparkSession, data_dir: str, version: str
 def curate_dedup_first_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted survivors of dedup-first curation read straight from landed lines."""
     return dedup_first_accepted(dedup_first_landed_verdicts(spark, data_dir), seq="line_id")
+
+
+# DuckDB statement stating what ``jsonl_repeated_lines`` returns, over a view
+# named ``review_lines``; blank means empty or only white space.
+JSONL_REPEATED_LINES_SQL = """
+SELECT line, count(*)::BIGINT AS copies,
+       min({'f': file_name, 'n': line_no}).f AS first_file,
+       min({'f': file_name, 'n': line_no}).n::INTEGER AS first_line_no
+FROM review_lines
+WHERE NOT regexp_full_match(line, '[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*')
+GROUP BY line HAVING count(*) >= 2
+"""

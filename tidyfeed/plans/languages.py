@@ -75,3 +75,30 @@ def curate_with_learned_language(
     tagged = tag_languages(model, read_feed(spark, data_dir), out="learned_lang")
     annotated = annotate_validate_first(tagged, language_ok=F.col("learned_lang") == "en")
     return accepted_rows(annotated, version)
+
+
+# DuckDB statements stating what the label queries return, over a view named
+# ``lang_labels``. A tag is lowercased, stripped of white space and cut at '-'.
+_NORMALIZED_LABELS_SQL = """
+SELECT seq, annotator,
+       split_part(regexp_replace(lower(lang),
+         '^[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$',
+         '', 'g'), '-', 1) AS tag
+FROM lang_labels WHERE lang IS NOT NULL
+"""
+
+GOLD_LANGUAGE_SQL = f"""
+WITH t AS ({_NORMALIZED_LABELS_SQL}),
+votes AS (SELECT seq, tag, count(*) AS n FROM t GROUP BY seq, tag),
+ranked AS (SELECT *, max(n) OVER (PARTITION BY seq) AS top FROM votes)
+SELECT seq, sum(n)::BIGINT AS labels,
+       CASE WHEN count(*) FILTER (WHERE n = top) = 1 THEN max(tag) FILTER (WHERE n = top) END AS lang,
+       count(*) = 1 AS agreed
+FROM ranked GROUP BY seq
+"""
+
+LABEL_CONFLICTS_SQL = f"""
+WITH t AS ({_NORMALIZED_LABELS_SQL})
+SELECT seq, list_sort(list(DISTINCT tag)) AS tags, list_sort(list(DISTINCT annotator)) AS annotators
+FROM t GROUP BY seq HAVING count(DISTINCT tag) >= 2
+"""
