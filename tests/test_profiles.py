@@ -86,3 +86,13 @@ def test_empty_input_gives_zero_counters(spark, small_dir):
     empty = read_feed(spark, small_dir).limit(0)
     row = funnel_metrics(annotate_validate_first(empty)).collect()[0]
     assert all(v == 0 for v in row)
+
+
+def test_salted_heavy_texts_give_the_same_annotation(spark, odd_dir):
+    from tidyfeed.operators.keyed import SkewPolicy
+
+    feed = read_feed(spark, odd_dir)
+    cols = ["seq", "duplicate", "winner_seq", "accepted"]
+    plain = annotate_validate_first(feed).select(*cols).collect()
+    spread = annotate_validate_first(feed, policy=SkewPolicy(rows_per_bucket=5, sample_fraction=1.0)).select(*cols)
+    assert sorted(spread.collect()) == sorted(plain)

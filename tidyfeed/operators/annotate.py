@@ -31,7 +31,7 @@ from tidyfeed.functions.rules import (
     valid_rating,
 )
 from tidyfeed.functions.text import normalize_dedup_first, normalize_validate_first
-from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, lookup_per_key
+from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, group_min_per_row, hot_keys
 
 # Reasons, in the order they are listed on a rejected row.
 REASONS = ("duplicate", "invalid_rating", "invalid_length", "non_english")
@@ -80,9 +80,9 @@ def annotate_validate_first(
 
     Adds text_normalized, text_length, had_pii, valid_rating, valid_length,
     english, duplicate, winner_seq, reject_reasons, accepted and
-    quality_score. One shuffle aggregates per text (combined map-side, so a
-    canned text costs one partial row per task); the winners are attached with
-    ``lookup_per_key``.
+    quality_score. The rules run once; the rows are shuffled once, on the
+    normalized text salted for heavy texts, and the per-text winner is merged
+    from small partial results (see ``group_min_per_row``).
     """
     order = list(order)
     ruled = validate_first_rules(rows)
@@ -91,31 +91,25 @@ def annotate_validate_first(
     ok = F.col("valid_rating") & F.col("valid_length") & F.col("english")
     order_key = _order_key(order)
 
-    per_text = ruled.groupBy("text_normalized").agg(
-        F.min(F.when(ok, order_key)).alias("_winner"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    key_rows = per_text.select("text_normalized", "rows")
-    winners = per_text.filter(F.col("_winner").isNotNull()).select(
-        "text_normalized", "_winner", F.lit(False).alias("_prior")
-    )
+    hot = hot_keys(rows, normalize_validate_first(F.col("text")), policy, name="text_normalized")
+    prior = None
     if prior_texts is not None:
-        earlier = prior_texts.select(
-            "text_normalized", F.lit(None).alias("_winner"), F.lit(True).alias("_prior")
-        )
-        winners = (
-            winners.join(earlier.select("text_normalized"), "text_normalized", "left_anti")
-            .select("text_normalized", "_winner", "_prior")
-            .unionByName(earlier.withColumn("_winner", F.lit(None).cast(per_text.schema["_winner"].dataType)))
-        )
-
-    joined = lookup_per_key(ruled, winners, "text_normalized", key_rows, spread_by=order[-1], policy=policy)
-    winner_last = F.col("_winner") if len(order) == 1 else F.col("_winner").getField(order[-1])
-    duplicate = falsy_null(F.col("_prior")) | falsy_null(order_key > F.col("_winner"))
+        prior = prior_texts.select("text_normalized", F.lit(True).alias("_prior")).distinct()
+    joined = group_min_per_row(
+        ruled, "text_normalized", F.when(ok, order_key), spread_by=order[-1], hot=hot, per_key_extra=prior
+    )
+    winner = F.col("_group_min")
+    winner_last = winner if len(order) == 1 else winner.getField(order[-1])
+    prior_flag = falsy_null(F.col("_prior")) if prior is not None else F.lit(False)
+    duplicate = prior_flag | falsy_null(order_key > winner)
     annotated = joined.select(
         *ruled.columns,
         duplicate.alias("duplicate"),
-        F.when(falsy_null(F.col("_prior")), F.lit(None)).otherwise(winner_last).cast("bigint").alias("winner_seq"),
+        F.when(prior_flag, F.lit(None)).otherwise(winner_last).cast("bigint").alias("winner_seq"),
+        # The accepted row of a text is its winner. Stating it through the
+        # joined winner keeps filters on it above the join, so the rules are
+        # evaluated once and the salted shuffle is shared by both join sides.
+        (~prior_flag & falsy_null(order_key == winner)).alias("accepted"),
     )
     reasons = F.array_compact(
         F.array(
@@ -128,7 +122,6 @@ def annotate_validate_first(
     return annotated.select(
         "*",
         reasons.alias("reject_reasons"),
-        (~F.col("duplicate") & ok).alias("accepted"),
         quality_score("text_normalized", "text_length", "had_pii", "rating").alias("quality_score"),
     )
 

@@ -1,90 +1,108 @@
-"""Attach per-key results to rows without sending a heavy key to one task.
+"""Per-key results handed back to every row, without sending a heavy key to one task.
 
 Deduplication computes one result per normalized text (the winning row) and
 must hand it back to every row of that text. A canned text can hold a third of
-all rows, so a plain shuffle join on the text would route all of them to one
-reducer. ``lookup_per_key`` spreads such keys:
-
-1. ``key_rows`` (already pre-aggregated, one row per key) names the heavy
-   keys: those with more rows than ``rows_per_bucket``. At most
-   ``max_hot_keys`` of the heaviest are taken, so the broadcast list has a
-   fixed bound on its row count whatever the data size; lighter heavy keys
-   stay on the ordinary path, where adaptive skew-join splitting still applies.
-2. Each row of a heavy key draws a bucket from a hash of a spreading column
-   (normally ``seq``); the per-key side repeats that key's row once per bucket.
-3. One equi-join on (key, bucket) then spreads the heavy key over that many
-   tasks. When the per-key side turns out small at run time, adaptive
-   execution replaces the shuffle join with a broadcast join.
-
-Salting changes where rows are joined, never which rows match.
+all rows, so routing all rows of a key to one reducer is not an option.
+
+``group_min_per_row`` does it with one shuffle of the rows:
+
+1. Heavy keys are found on a small sample of the input (``hot_keys``): a key
+   whose estimated row count exceeds ``rows_per_bucket`` gets
+   ``ceil(estimate / rows_per_bucket)`` buckets, at most ``max_buckets``. At
+   most ``max_hot_keys`` keys are kept, so the broadcast list has a fixed
+   bound whatever the data size. A key the sample misses only loses the
+   spreading, never correctness.
+2. Each row gets a salt: 0 for ordinary keys, a hash of a spreading column
+   modulo the key's bucket count for heavy ones. The rows are shuffled once,
+   on (key, salt).
+3. The per-(key, salt) minimum is computed on that partitioning without a new
+   shuffle, merged per key (a shuffle of one small row per key and salt), and
+   repeated once per bucket of the key.
+4. A join on (key, salt) hands the result back. The rows are already
+   partitioned on the join keys, so only the small per-key side moves.
+
+Salting changes where rows are processed, never which rows match.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class SkewPolicy:
-    """How heavy keys are spread.
+    """How heavy keys are found and spread.
 
     rows_per_bucket: a key with more rows than this is spread over
         ``ceil(rows / rows_per_bucket)`` buckets, at most ``max_buckets``.
     max_hot_keys: bound on the broadcast list of heavy keys.
+    sample_fraction: share of rows looked at to find heavy keys.
     """
 
     rows_per_bucket: int = 1_000_000
     max_buckets: int = 1024
     max_hot_keys: int = 1000
+    sample_fraction: float = 0.01
 
 
 DEFAULT_SKEW = SkewPolicy()
 
-_BUCKETS = "_tf_buckets"
-_SALT = "_tf_salt"
+BUCKETS = "_tf_buckets"
+SALT = "_tf_salt"
 
 
-def heavy_keys(key_rows: DataFrame, key: str, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
-    """The heaviest keys with their bucket counts, at most ``max_hot_keys`` rows."""
-    buckets = F.least(
-        F.lit(policy.max_buckets), F.ceil(F.col("rows") / F.lit(policy.rows_per_bucket))
-    ).cast("int")
+def hot_keys(rows: DataFrame, key: Column, policy: SkewPolicy = DEFAULT_SKEW, name: str = "key") -> DataFrame:
+    """Heavy keys and their bucket counts, estimated on a sample; at most ``max_hot_keys`` rows."""
+    fraction = policy.sample_fraction
+    sampled = rows.sample(fraction=fraction, seed=17) if fraction < 1 else rows
+    estimate = F.count(F.lit(1)) / F.lit(fraction)
+    counted = sampled.select(key.alias(name)).groupBy(name).agg(estimate.alias("_est"))
+    buckets = F.least(F.lit(policy.max_buckets), F.ceil(F.col("_est") / F.lit(policy.rows_per_bucket))).cast("int")
     return (
-        key_rows.filter(F.col("rows") > policy.rows_per_bucket)
-        .orderBy(F.col("rows").desc())
+        counted.filter(F.col("_est") > policy.rows_per_bucket)
+        .orderBy(F.col("_est").desc())
         .limit(policy.max_hot_keys)
-        .select(F.col(key), buckets.alias(_BUCKETS))
+        .select(name, buckets.alias(BUCKETS))
     )
 
 
-def lookup_per_key(
+def salt_rows(rows: DataFrame, key: str, hot: DataFrame, spread_by: str) -> DataFrame:
+    """``rows`` plus ``_tf_salt``, shuffled once on (key, salt)."""
+    with_buckets = rows.join(F.broadcast(hot), on=key, how="left")
+    salt = (
+        F.when(F.col(BUCKETS).isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64(F.col(spread_by)), F.col(BUCKETS)).cast("int"))
+    )
+    return with_buckets.select(*rows.columns, salt.alias(SALT)).repartition(F.col(key), F.col(SALT))
+
+
+def group_min_per_row(
     rows: DataFrame,
-    per_key: DataFrame,
     key: str,
-    key_rows: DataFrame,
+    value: Column,
     spread_by: str,
-    policy: SkewPolicy = DEFAULT_SKEW,
+    hot: DataFrame,
+    per_key_extra: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join ``per_key`` (at most one row per key) onto ``rows`` by ``key``.
+    """Every row of ``rows`` with ``_group_min`` and ``_group_rows`` of its key.
 
-    ``key_rows`` holds ``key`` and ``rows``, the number of ``rows`` rows per
-    key. Rows whose key is null or absent from ``per_key`` get nulls. The
-    result keeps the columns of ``rows`` in order, then those of ``per_key``.
+    ``_group_min`` is the minimum non-null ``value`` over the rows sharing the
+    row's ``key``; ``_group_rows`` counts them. ``key`` must never be null
+    (a null key gets nulls).
+    ``per_key_extra`` optionally adds columns per key (one row per key,
+    joined by ``key``); keys it names that have no rows are ignored.
     """
-    hot = F.broadcast(heavy_keys(key_rows, key, policy))
-    salted_rows = rows.join(hot, on=key, how="left").select(
-        *rows.columns,
-        F.when(F.col(_BUCKETS).isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(F.col(spread_by)), F.col(_BUCKETS)).cast("int"))
-        .alias(_SALT),
-    )
-    salted_keys = per_key.join(hot, on=key, how="left").select(
+    salted = salt_rows(rows, key, hot, spread_by)
+    partial = salted.groupBy(key, SALT).agg(F.min(value).alias("_m"), F.count(F.lit(1)).alias("_n"))
+    per_key = partial.groupBy(key).agg(F.min("_m").alias("_group_min"), F.sum("_n").alias("_group_rows"))
+    if per_key_extra is not None:
+        per_key = per_key.join(per_key_extra, on=key, how="left")
+    repeated = per_key.join(F.broadcast(hot), on=key, how="left").select(
         *per_key.columns,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_BUCKETS), F.lit(1)) - 1)).alias(_SALT),
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(BUCKETS), F.lit(1)) - 1)).alias(SALT),
     )
-    extra = [c for c in per_key.columns if c != key]
-    joined = salted_rows.join(salted_keys, on=[key, _SALT], how="left")
-    return joined.select(*rows.columns, *extra)
+    joined = salted.join(repeated, on=[key, SALT], how="left")
+    return joined.select(*rows.columns, *[c for c in per_key.columns if c != key])

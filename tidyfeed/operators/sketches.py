@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, lookup_per_key
+from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, group_min_per_row, hot_keys
 
 # Relative standard deviation asked of HyperLogLog++; 1 % keeps every group
 # well inside a 5 % error band.
@@ -68,16 +68,11 @@ def seen_before_screen(
 ) -> DataFrame:
     """``order`` and ``maybe_seen``: true when a lower-``order`` row has the same fingerprint.
 
-    Only fingerprints held by two or more rows are looked up. Their first
-    position is a ``min`` combined map-side, and the lookup spreads heavy
-    fingerprints (a canned text) over several tasks.
+    One shuffle of (order, fingerprint) pairs, salted for heavy fingerprints
+    (a canned text), gives every row the first position of its fingerprint.
     """
     hashed = rows.select(F.col(order), fingerprint(key).alias("_fp"))
-    firsts = hashed.groupBy("_fp").agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("rows"))
-    repeated = firsts.filter(F.col("rows") >= 2)
-    looked_up = lookup_per_key(
-        hashed, repeated.select("_fp", "_first"), "_fp", repeated.select("_fp", "rows"),
-        spread_by=order, policy=policy,
-    )
-    maybe_seen = F.coalesce(F.col(order) > F.col("_first"), F.lit(False))
+    hot = hot_keys(rows, fingerprint(key), policy, name="_fp")
+    looked_up = group_min_per_row(hashed, "_fp", F.col(order), spread_by=order, hot=hot)
+    maybe_seen = F.coalesce(F.col(order) > F.col("_group_min"), F.lit(False))
     return looked_up.select(order, maybe_seen.alias("maybe_seen"))

@@ -17,7 +17,7 @@ from tidyfeed.operators.annotate import (
     dedup_first_survivors,
     dedup_first_verdicts,
 )
-from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, lookup_per_key
+from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, group_min_per_row, hot_keys
 from tidyfeed.sources.jsonl import (
     REVIEW_FIELDS,
     decode_lines,
@@ -114,17 +114,18 @@ def jsonl_file_audit(spark: SparkSession, data_dir: str, policy: SkewPolicy = DE
     """Per landed file: lines, objects, blank, quarantined, repeats and line-number range.
 
     A repeat is a non-blank line whose exact text already occurs earlier in
-    file order anywhere. Only texts on two or more lines are looked up, and
-    heavily repeated texts are spread over several tasks.
+    file order anywhere. Every line learns the first position of its text in
+    one shuffle, salted for heavily repeated texts.
     """
     decoded = decoded_lines(spark, data_dir)
-    firsts = _first_positions(decoded.select("line", *FILE_ORDER))
-    repeated = firsts.filter(F.col("rows") >= 2)
-    per_key = repeated.select("line", F.col("first.line_id").alias("_first_id"))
-    key_rows = repeated.select("line", "rows")
-    looked_up = lookup_per_key(decoded, per_key, "line", key_rows, spread_by="line_id", policy=policy)
+    position = F.struct(*[F.col(c) for c in FILE_ORDER])
+    hot = hot_keys(decoded, F.col("line"), policy, name="line")
+    looked_up = group_min_per_row(
+        decoded.select("line", "decoded", *FILE_ORDER), "line",
+        F.when(~is_blank("line"), position), spread_by="line_id", hot=hot,
+    )
     kind = F.col("decoded.kind")
-    repeat = F.col("_first_id").isNotNull() & (F.col("_first_id") != F.col("line_id"))
+    repeat = ~is_blank("line") & F.coalesce(position > F.col("_group_min"), F.lit(False))
     return looked_up.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(kind == "object").alias("objects"),
