@@ -50,3 +50,29 @@ def test_file_audit_adds_up(spark, small_dir):
     total = spark.read.parquet(f"{small_dir}/review_lines.parquet").count()
     assert sum(r.lines for r in audit) == total
     assert all(r.objects + r.quarantined == r.lines for r in audit)
+
+
+def test_field_states_add_up(spark, small_dir):
+    objects = landed_lines.jsonl_ingest_with_quarantine(spark, small_dir).count()
+    for r in landed_lines.jsonl_field_types(spark, small_dir).collect():
+        assert r.typed + r.nulls + r.missing + r.mistyped == objects
+
+
+def test_landed_lines_job_writes_outputs(spark, small_dir, tmp_path):
+    # Made-up landed lines for the test: one accepted, one rejected with an unknown key.
+    lines = spark.createDataFrame(
+        [
+            (1, "landing/a.jsonl", 1, '{"id":"r1","source":"web","text":"The food was great here","rating":5}'),
+            (2, "landing/a.jsonl", 2, '{"id":"r2", "text":"tiny", "rating":9, "device":{"os":"x"}}'),
+        ],
+        "line_id bigint, file_name string, line_no int, line string",
+    )
+    table_dir = tmp_path / "tables"
+    lines.write.parquet(str(table_dir / "review_lines.parquet"))
+    out = landed_lines.curate_landed_lines_job(spark, str(table_dir), str(tmp_path / "out"))
+    accepted = spark.read.json(out.accepted).collect()
+    assert [r.line_id for r in accepted] == [1]
+    rejected = [r.value for r in spark.read.text(out.rejected).collect()]
+    assert rejected == ['{"id":"r2", "text":"tiny", "rating":9, "device":{"os":"x"},"reject_reasons":["invalid_rating","invalid_length","non_english"]}']
+    metrics = spark.read.json(out.metrics).first()
+    assert (metrics.raw_count, metrics.accepted_count) == (2, 1)

@@ -6,6 +6,7 @@ reported where the typed feed reports ``seq``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from tidyfeed.operators.annotate import (
     dedup_first_verdicts,
 )
 from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, group_min_per_row, hot_keys
+from tidyfeed.operators.metrics import funnel_metrics
+from tidyfeed.plans.jobs import RunOutputs
 from tidyfeed.sources.jsonl import (
     REVIEW_FIELDS,
     decode_lines,
@@ -26,10 +29,14 @@ from tidyfeed.sources.jsonl import (
     quarantine,
     typed_objects,
 )
+from tidyfeed.sources.sinks import write_json_object, write_jsonl
 from tidyfeed.sources.tables import read_lines
 
 FILE_ORDER = ("file_name", "line_no", "line_id")
 
+# Field states of the strict reading and the report column counting each.
+STATE_COLUMNS = (("typed", "typed"), ("null", "nulls"), ("missing", "missing"), ("mistyped", "mistyped"))
+
 
 class MalformedLineError(ValueError):
     """A landed line is not a JSON object, so a strict run must not proceed."""
@@ -67,7 +74,7 @@ def jsonl_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
         *[
             F.struct(
                 F.lit(field).alias("field"),
-                *[F.col(f"{s}_{i}").alias(s) for s in ("typed", "null", "missing", "mistyped")],
+                *[F.col(f"{s}_{i}").alias(name) for s, name in STATE_COLUMNS],
             )
             for i, field in enumerate(REVIEW_FIELDS)
         ]
@@ -194,3 +201,36 @@ FROM review_lines
 WHERE NOT regexp_full_match(line, '[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*')
 GROUP BY line HAVING count(*) >= 2
 """
+
+
+def rejected_records(annotated: DataFrame) -> DataFrame:
+    """Rejected lines as JSON text: the landed object with every key it had, plus reject_reasons.
+
+    The landed line is kept verbatim up to its closing brace, so unknown keys,
+    their order and their spelling survive; ``reject_reasons`` is appended as
+    the last key.
+    """
+    body = F.regexp_replace(F.trim(F.col("line")), r"\}\s*$", "")
+    separator = F.when(F.regexp_replace(body, r"\s", "").endswith("{"), F.lit("")).otherwise(F.lit(","))
+    record = F.concat(body, separator, F.lit('"reject_reasons":'), F.to_json(F.col("reject_reasons")), F.lit("}"))
+    return annotated.filter(~F.col("accepted")).select(record.alias("value"))
+
+
+def curate_landed_lines_job(
+    spark: SparkSession, data_dir: str, out_dir: str, version: str = DATASET_VERSION
+) -> RunOutputs:
+    """Validate-first curation of landed lines into ``out_dir``, failing before any write on a bad line.
+
+    Writes accepted rows as JSON Lines with nulls kept, rejected records as
+    JSON Lines (see ``rejected_records``) and the eight counters as one JSON
+    object, each replacing the previous run's output.
+    """
+    outputs = RunOutputs.under(out_dir)
+    annotated = annotated_landed_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_jsonl(accepted_rows(annotated, version, seq="line_id"), outputs.accepted)
+        rejected_records(annotated).write.mode("overwrite").text(outputs.rejected)
+        write_json_object(funnel_metrics(annotated), outputs.metrics)
+    finally:
+        annotated.unpersist()
+    return outputs
