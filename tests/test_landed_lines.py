@@ -76,3 +76,20 @@ def test_landed_lines_job_writes_outputs(spark, small_dir, tmp_path):
     assert rejected == ['{"id":"r2", "text":"tiny", "rating":9, "device":{"os":"x"},"reject_reasons":["invalid_rating","invalid_length","non_english"]}']
     metrics = spark.read.json(out.metrics).first()
     assert (metrics.raw_count, metrics.accepted_count) == (2, 1)
+
+
+def test_quarantine_by_landing_day_adds_up(spark, small_dir):
+    per_day = landed_lines.quarantine_by_landing_day(spark, small_dir).collect()
+    quarantined = landed_lines.jsonl_quarantine(spark, small_dir).collect()
+    assert sum(r.lines for r in per_day) == len(quarantined)
+    want = {}
+    for q in quarantined:
+        day = q.file_name.split("dt=")[1][:10]
+        want[(day, q.reason)] = want.get((day, q.reason), 0) + 1
+    assert {(str(r.landing_day), r.reason): r.lines for r in per_day} == want
+
+
+def test_dedup_first_lines_job_matches_query(spark, small_dir, tmp_path):
+    out = landed_lines.curate_dedup_first_lines_job(spark, small_dir, str(tmp_path / "out"))
+    written = sorted(spark.read.parquet(out.accepted).collect())
+    assert written == sorted(landed_lines.curate_dedup_first_jsonl(spark, small_dir).collect())

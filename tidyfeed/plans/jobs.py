@@ -128,14 +128,25 @@ def curate_validate_first_job(
     return run_validate_first(read_feed(spark, data_dir), out_dir, version, fmt)
 
 
-def run_dedup_first(feed: DataFrame, out_dir: str, version: str = DATASET_VERSION) -> RunOutputs:
-    """Curate ``feed`` dedup-first and write accepted, rejected, undecided and metrics Parquet."""
+def run_dedup_first(
+    feed: DataFrame,
+    out_dir: str,
+    version: str = DATASET_VERSION,
+    order: tuple[str, ...] = ("seq",),
+    seq: str = "seq",
+) -> RunOutputs:
+    """Curate ``feed`` dedup-first and write accepted, rejected, undecided and metrics Parquet.
+
+    ``order`` gives feed order (the first row of a text survives); ``seq`` is
+    the column reported as the row's position.
+    """
     outputs = RunOutputs.under(out_dir, with_undecided=True)
-    verdicts = dedup_first_verdicts(dedup_first_survivors(feed), version).persist(StorageLevel.MEMORY_AND_DISK)
+    survivors = dedup_first_survivors(feed, order=order)
+    verdicts = dedup_first_verdicts(survivors, version).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_parquet(dedup_first_accepted(verdicts), outputs.accepted)
-        write_parquet(dedup_first_side(verdicts, "rejected"), outputs.rejected)
-        write_parquet(dedup_first_side(verdicts, "undecided"), outputs.undecided)
+        write_parquet(dedup_first_accepted(verdicts, seq=seq), outputs.accepted)
+        write_parquet(dedup_first_side(verdicts, "rejected", seq=seq), outputs.rejected)
+        write_parquet(dedup_first_side(verdicts, "undecided", seq=seq), outputs.undecided)
         write_parquet(score_stats(verdicts).coalesce(1), outputs.metrics)
     finally:
         verdicts.unpersist()

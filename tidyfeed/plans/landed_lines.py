@@ -20,7 +20,7 @@ from tidyfeed.operators.annotate import (
 )
 from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, group_min_per_row, hot_keys
 from tidyfeed.operators.metrics import funnel_metrics
-from tidyfeed.plans.jobs import RunOutputs
+from tidyfeed.plans.jobs import RunOutputs, run_dedup_first
 from tidyfeed.sources.jsonl import (
     REVIEW_FIELDS,
     decode_lines,
@@ -234,3 +234,25 @@ def curate_landed_lines_job(
     finally:
         annotated.unpersist()
     return outputs
+
+
+def curate_dedup_first_lines_job(
+    spark: SparkSession, data_dir: str, out_dir: str, version: str = DATASET_VERSION
+) -> RunOutputs:
+    """Dedup-first curation of landed lines read under the fixed schema, written as Parquet."""
+    rows = permissive_rows(decoded_lines(spark, data_dir), keep=FILE_ORDER)
+    return run_dedup_first(rows, out_dir, version, order=FILE_ORDER, seq="line_id")
+
+
+def quarantine_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines per landing date (the ``dt=`` folder of the file) and reason.
+
+    A broken partner upload shows as a jump on one day; the date comes from
+    the landing path, so the report needs no parsing of the lines' contents
+    beyond the quarantine decision.
+    """
+    landed = quarantine(decoded_lines(spark, data_dir)).select(
+        F.regexp_extract("file_name", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).alias("_dt"), "reason"
+    )
+    day = F.when(F.col("_dt") != "", F.col("_dt").cast("date")).alias("landing_day")
+    return landed.groupBy(day, "reason").agg(F.count(F.lit(1)).alias("lines"))
