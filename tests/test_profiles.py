@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-import reference_model as M
+import row_model as M
 from tidyfeed.operators.annotate import (
     annotate_validate_first,
     dedup_first_survivors,

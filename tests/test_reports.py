@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-import reference_model as M
+import row_model as M
 from tidyfeed.plans import reports, validate_first
 from tidyfeed.sources.tables import read_feed
 

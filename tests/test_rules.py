@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-import reference_model as M
+import row_model as M
 from tidyfeed.functions.patterns import UNICODE
 from tidyfeed.functions.rules import contains_pii, english_by_token, quality_score, valid_length, valid_rating
 from tidyfeed.functions.text import normalize_dedup_first, normalize_validate_first, redact
