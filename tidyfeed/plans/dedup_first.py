@@ -57,3 +57,78 @@ def dedup_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dedup-first normalized text: the surviving seq and the group's size."""
     survivors = dedup_first_survivors(read_feed(spark, data_dir), payload=())
     return survivors.select("text_normalized", "seq", "copies")
+
+
+# DuckDB statements stating what the dedup-first queries return, over a view
+# named ``review_feed``. DuckDB's regular expressions treat word characters,
+# word boundaries and digits as ASCII, which is exactly this profile's dialect.
+_DEDUP_FIRST_VERDICTS_SQL = r"""
+WITH keyed AS (
+  SELECT *, regexp_replace(
+           regexp_replace(trim(lower(text), ' '), '\b[\w.-]+@[\w.-]+\.\w+\b', '[EMAIL]', 'g'),
+           '\b\d{3}[-.]?\d{3}[-.]?\d{4}\b', '[PHONE]', 'g') AS t
+  FROM review_feed
+), firsts AS (
+  SELECT arg_min({'seq': seq, 'id': id, 'source': source, 'text': text, 'created_at': created_at,
+                  'rating': rating}, seq) AS r, t, count(*) AS copies
+  FROM keyed GROUP BY t
+), survivors AS (
+  SELECT r.seq AS seq, r.id AS id, r.source AS source, r.text AS text, r.created_at AS created_at,
+         r.rating AS rating, t AS text_normalized, length(t)::INTEGER AS text_length, copies
+  FROM firsts
+), flagged AS (
+  SELECT *,
+         regexp_matches(text, '\b[\w.-]+@[\w.-]+\.\w+\b') OR regexp_matches(text, '\b\d{3}[-.]?\d{3}[-.]?\d{4}\b') AS had_pii,
+         rating BETWEEN 1 AND 5 AS valid_rating,
+         text_length BETWEEN 10 AND 500 AS valid_length,
+         regexp_matches(text_normalized, '\b(?:the|was|and|but|service|food|great|worst)\b') AS probably_english
+  FROM survivors
+)
+SELECT *,
+       greatest(0.0::DOUBLE, 1.0::DOUBLE
+         - CASE WHEN text_length < 20 THEN 0.3::DOUBLE ELSE 0.0::DOUBLE END
+         - CASE WHEN had_pii THEN 0.2::DOUBLE ELSE 0.0::DOUBLE END
+         - CASE WHEN rating IS NULL THEN 0.2::DOUBLE ELSE 0.0::DOUBLE END
+         - CASE WHEN contains(text_normalized, 'asdf') THEN 0.5::DOUBLE ELSE 0.0::DOUBLE END) AS quality_score,
+       '2026_05_10' AS dataset_version,
+       valid_rating AND valid_length AND probably_english AS ok
+FROM flagged
+"""
+
+CURATE_DEDUP_FIRST_SQL = f"""
+WITH v AS ({_DEDUP_FIRST_VERDICTS_SQL})
+SELECT seq, id, source, text_normalized AS text, rating, text_length, quality_score, dataset_version
+FROM v WHERE ok
+"""
+
+_SIDE_COLUMNS = """seq, id, source, text, created_at, rating, text_normalized, text_length, had_pii,
+       valid_rating, valid_length, probably_english, quality_score, dataset_version"""
+
+REJECTED_DEDUP_FIRST_SQL = f"""
+WITH v AS ({_DEDUP_FIRST_VERDICTS_SQL})
+SELECT {_SIDE_COLUMNS} FROM v WHERE NOT ok
+"""
+
+UNDECIDED_DEDUP_FIRST_SQL = f"""
+WITH v AS ({_DEDUP_FIRST_VERDICTS_SQL})
+SELECT {_SIDE_COLUMNS} FROM v WHERE ok IS NULL
+"""
+
+SCORE_SUMMARY_SQL = f"""
+WITH v AS ({_DEDUP_FIRST_VERDICTS_SQL})
+SELECT count(*)::BIGINT AS post_dedup_count, avg(quality_score) AS avg_quality_score,
+       min(quality_score) AS min_quality_score, max(quality_score) AS max_quality_score
+FROM v
+"""
+
+SCORE_SUMMARY_BY_SOURCE_SQL = f"""
+WITH v AS ({_DEDUP_FIRST_VERDICTS_SQL})
+SELECT source, count(*)::BIGINT AS survivors, avg(quality_score) AS avg_quality_score,
+       min(quality_score) AS min_quality_score, max(quality_score) AS max_quality_score
+FROM v GROUP BY source
+"""
+
+DEDUP_SURVIVORS_SQL = f"""
+WITH v AS ({_DEDUP_FIRST_VERDICTS_SQL})
+SELECT text_normalized, seq, copies::BIGINT AS copies FROM v
+"""

@@ -41,3 +41,19 @@ def orchestrated_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     out_dir = new_run_dir(spark, "orchestrated_run")
     run_dedup_first(dirty, out_dir)
     return audit_run(spark, out_dir)
+
+
+# DuckDB statement stating what ``inject_defects`` returns, over a view named
+# ``review_feed``.
+INJECT_DEFECTS_SQL = """
+WITH ordered AS (SELECT *, row_number() OVER (ORDER BY seq) AS rn FROM review_feed),
+top AS (SELECT max(seq) AS s, max(landed_at) AS l, count(*) AS n FROM review_feed)
+SELECT seq, landed_at, id, source, text, created_at, rating FROM review_feed
+UNION ALL
+SELECT top.s + 1, top.l, id, source, text, created_at, rating FROM ordered, top WHERE rn = 1
+UNION ALL
+SELECT top.s + 2, top.l, id, source, text, created_at, rating FROM ordered, top WHERE rn = 6
+UNION ALL
+SELECT top.s + CASE WHEN top.n >= 6 THEN 3 ELSE 2 END, top.l, 'bad_record', 'mobile_app', NULL, 'not-a-date', 99
+FROM top WHERE top.n > 0
+"""
