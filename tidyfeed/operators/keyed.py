@@ -55,24 +55,18 @@ SALT = "_tf_salt"
 
 
 def hot_keys(rows: DataFrame, key: Column, policy: SkewPolicy = DEFAULT_SKEW, name: str = "key") -> DataFrame:
-    """Heavy keys and their bucket counts, estimated on a sample; at most ``max_hot_keys`` rows.
-
-    The sample is evaluated once, here, and the bounded result is returned as
-    a small local table, so every later use (salting both sides of a join)
-    reads the same list instead of sampling the input again.
-    """
+    """Heavy keys and their bucket counts, estimated on a sample; at most ``max_hot_keys`` rows."""
     fraction = policy.sample_fraction
     sampled = rows.sample(fraction=fraction, seed=17) if fraction < 1 else rows
     estimate = F.count(F.lit(1)) / F.lit(fraction)
     counted = sampled.select(key.alias(name)).groupBy(name).agg(estimate.alias("_est"))
     buckets = F.least(F.lit(policy.max_buckets), F.ceil(F.col("_est") / F.lit(policy.rows_per_bucket))).cast("int")
-    heavy = (
+    return (
         counted.filter(F.col("_est") > policy.rows_per_bucket)
         .orderBy(F.col("_est").desc())
         .limit(policy.max_hot_keys)
         .select(name, buckets.alias(BUCKETS))
     )
-    return rows.sparkSession.createDataFrame(heavy.collect(), heavy.schema)
 
 
 def salt_rows(rows: DataFrame, key: str, hot: DataFrame, spread_by: str) -> DataFrame:
