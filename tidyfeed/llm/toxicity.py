@@ -134,9 +134,9 @@ class ClauseScorer:
         return best
 
 
-def with_clause_weight(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``texts`` with weight, that of the heaviest clause; null and empty texts have 0."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+def clause_weight(spark: SparkSession, model: ToxicityModel) -> Column:
+    """The weight of the heaviest clause of the column text; null and empty texts have 0."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def weight(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -144,7 +144,7 @@ def with_clause_weight(texts: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             yield batch.fillna("").map(scorer.weight).astype("float64")
 
-    return texts.withColumn("weight", weight("text"))
+    return weight("text")
 
 
 def learned_terms(labelled: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
@@ -203,20 +203,30 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
         documents.sparkSession.sparkContext.defaultParallelism * 2
     )
     model = ToxicityModel(*learned_terms(labelled))
-    grouped = with_clause_weight(labelled, model).groupBy(F.round("weight", 1).alias("weight"))
+    weighed = labelled.select("toxic", clause_weight(labelled.sparkSession, model).alias("weight"))
+    grouped = weighed.groupBy(F.round("weight", 1).alias("weight"))
     counts = grouped.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
     if len(counts):
         model.slope, model.offset = fitted_scale(*(counts[c].to_numpy(float) for c in ("weight", "toxic", "clean")))
     return model
 
 
+def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
+    """How likely the column text is toxic, from 0 to 1; a null text is scored as an empty one."""
+    return 1 / (1 + F.exp(-(clause_weight(spark, model) * model.slope + model.offset)))
+
+
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with score, from 0 to 1, and predicted, 1 from a score of 0.5."""
-    score = 1 / (1 + F.exp(-(F.col("weight") * model.slope + model.offset)))
-    scored = with_clause_weight(documents, model).withColumn("score", score).drop("weight")
+    """``documents`` with score, from 0 to 1, and predicted, 1 from a score of 0.5; columns of these names are replaced."""
+    scored = documents.withColumn("score", toxicity_score(documents.sparkSession, model))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``documents`` whose score is below 0.5, with their own columns."""
+    return documents.where(toxicity_score(documents.sparkSession, model) < 0.5)
+
+
 def held_out() -> Column:
     """Every fifth document by checksum: kept out of training, to measure the model on."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
