@@ -42,8 +42,9 @@ def weight_of(value: Column, weights: Mapping[str, float]) -> Column:
 def dealt_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[str, float]], total: float, max_epochs: int) -> DataFrame:
     """``leaves`` (the levels and tokens) with budget, the tokens that each leaf is to give.
 
-    ``total`` is no more than all leaves can give. At every level a child is full if its parent's budget fills it even when all children
-    that fill up later share by weight; the others share what is left.
+    ``total`` is no more than all leaves can give. At every level a child is full if its parent's
+    budget fills it even when all children that fill up later share by weight; the others share
+    what is left.
     """
     capacity = F.col("tokens") * max_epochs
     dealt = leaves.withColumn("budget", F.lit(float(total)))
