@@ -33,10 +33,10 @@ WORDS = {
 }
 INSULT_WEIGHT, THREAT_WEIGHT = 2.0, 3.0
 LETTERS = r"[^\W\d_]+(?:'[^\W\d_]+)?"
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 5_000
-MIN_CONTEXTS = 3
+MIN_DOCUMENTS, MIN_CONTEXTS = 3, 3
 
 Machine = Callable[[int, int], tuple[int, float]]
 
@@ -150,26 +150,38 @@ def clause_weight(spark: SparkSession, model: ToxicityModel) -> Column:
 def learned_terms(labelled: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
     """Words and word beginnings that mark toxic documents, with their weights.
 
-    A term counts once for each different word before it, so a passage that was copied into many
-    documents counts once. A term needs three such places in toxic documents and almost none in others.
+    A term needs three toxic documents and almost no others. It also needs three different words
+    before it in toxic documents, so a passage that was copied into many documents proves nothing.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
     read = labelled.select("toxic", words.alias("words"))
-    places = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.when(i > 0, F.get("words", i - 1)).otherwise("").alias("before")))
-    rows = read.select("toxic", F.explode(places).alias("place")).select("toxic", "place.word", "place.before").distinct()
-    terms = F.array(F.col("word"), *(F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS))
+
+    def terms(word: Column) -> Column:
+        stems = (F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LENGTHS)
+        return F.array_compact(F.array(word, *stems))
+
     toxic = F.sum("toxic").cast("long")
-    counts = (
-        rows.select("toxic", F.explode(terms).alias("term"))
-        .where("term is not null")
+    in_documents = (
+        read.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(F.array_distinct("words"), terms)))).alias("term"))
         .groupBy("term")
         .agg(toxic.alias("toxic"), (F.count("*") - toxic).alias("clean"))
-        .where(f"toxic >= {MIN_CONTEXTS} and toxic >= 20 * clean")
+        .where(f"toxic >= {MIN_DOCUMENTS} and toxic >= 20 * clean")
         .orderBy(F.desc("toxic"), "term")
         .limit(MAX_TERMS)
+    )
+    places = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.when(i > 0, F.get("words", i - 1)).otherwise("").alias("before")))
+    contexts = (
+        read.where("toxic = 1")
+        .select(F.explode(F.array_distinct(places)).alias("place"))
+        .select("place.before", F.explode(terms(F.col("place.word"))).alias("term"))
+        .join(F.broadcast(in_documents), "term")  # at most MAX_TERMS rows
+        .distinct()
+        .groupBy("term", "toxic", "clean")
+        .agg(F.count("*").alias("contexts"))
+        .where(f"contexts >= {MIN_CONTEXTS}")
         .collect()
     )
-    weights = {r.term: 1 + math.log(1 + r.toxic) / (1 + r.clean) for r in counts}
+    weights = {r.term: 1 + math.log(1 + min(r.toxic, r.contexts)) / (1 + r.clean) for r in contexts}
     return (
         {t: w for t, w in weights.items() if not t.endswith("*")},
         {t[:-1]: w for t, w in weights.items() if t.endswith("*")},
