@@ -28,7 +28,7 @@ MOST_MATCHES = 4
 LEADER_ROUNDS = 2
 LEADERS = 3
 #: Sets without a partner are taken out this many times; each time, shingles lose holders.
-PEELINGS = 3
+PEELINGS = 2
 #: A verification costs about as much as reading this many entries of a shingle's list.
 VERIFY_COST = 20
 OTHER = {"node": "other", "n": "other_n", "own": "other_own", "component": "other_component"}
@@ -40,7 +40,7 @@ def fingerprint(shingles: np.ndarray) -> int:
 
 
 def low_hashes(percent: int) -> int:
-    """Signed hashes below this bound are enough to fill a prefix, with a tenth of all to spare."""
+    """Signed hashes below this bound are enough to tell whose shingles are all their own, with a tenth of all to spare."""
     return int(((100 - percent) / 100 + 0.1) * 2**64) - 2**63
 
 
@@ -103,32 +103,34 @@ def with_own_counts(sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(F.col("own") <= F.col("n") - needed(F.col("n"), percent))
 
 
-def prefixes(sets: DataFrame, percent: int, below: int) -> DataFrame:
-    """A row per node and shingle of its prefix: shingle, node, n, own and matches (its l)."""
+def required(total: Column, percent: int) -> Column:
+    """How many shingles two sets with ``total`` shingles together must share to link."""
+    return F.ceil(total * percent / (100 + percent))
+
+
+def prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """A row per node and shared shingle of its prefix: shingle, node, n, own, at (its place in the order) and matches (its l).
+
+    A node's own shingles come first and match nothing, so only the places after them are listed.
+    """
     n, need = F.col("n"), needed(F.col("n"), percent)
-    low = F.size(F.filter("shingles", lambda s: s < below))
-    first = F.slice("shingles", 1, F.greatest(low, (n - need + MOST_MATCHES).cast("int")))
-    entries = staged(sets.select("node", "n", "own", F.explode(first).alias("shingle")), "prefixes")
-    holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"))
-    place = F.when(F.col("shingle") < below, F.col("holders")).otherwise(F.lit(2**62))
-    ordered = (
-        entries.join(holders, "shingle")
-        .groupBy("node", "n", "own")
-        .agg(F.array_sort(F.collect_list(F.struct(place.alias("place"), "shingle", "holders"))).alias("entries"))
-    )
+    entries = sets.select("node", "n", F.explode("shingles").alias("shingle"))
+    holders = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    ordered = entries.join(holders, "shingle").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("entries"))
+    possible = ordered.withColumn("own", n - F.size("entries")).where(F.col("own") <= n - need)
 
-    def prefix(matches: int) -> Column:
-        return F.slice("entries", 1, (n - need + matches).cast("int"))
+    def first(places: Column) -> Column:
+        return F.slice("entries", 1, F.greatest(places - F.col("own"), F.lit(0)).cast("int"))
 
     def cost(matches: int) -> Column:
-        others = F.aggregate(prefix(matches), F.lit(0).cast("long"), lambda total, e: total + e.holders - 1)
+        alike = first(n - required(2 * n, percent) + matches)
+        others = F.aggregate(alike, F.lit(0).cast("long"), lambda total, e: total + e.holders - 1)
         return F.when(need >= matches, others * (1 + VERIFY_COST / matches)).otherwise(float("inf"))
 
     costs = F.array(*(F.struct(cost(m).alias("cost"), F.lit(m).alias("matches")) for m in range(1, MOST_MATCHES + 1)))
-    chosen = ordered.withColumn("matches", F.array_min(costs).matches)
-    entry = F.explode(F.slice("entries", 1, (n - need + F.col("matches")).cast("int"))).alias("entry")
-    held = chosen.select("node", "n", "own", "matches", entry).where("entry.holders > 1")
-    return held.select("entry.shingle", "node", "n", "own", "matches")
+    chosen = staged(possible.withColumn("matches", F.array_min(costs).matches), "prefixes")
+    held = chosen.select("node", "n", "own", "matches", F.posexplode(first(n - need + F.col("matches"))).alias("place", "entry"))
+    return held.select("entry.shingle", "node", "n", "own", (F.col("own") + F.col("place") + 1).alias("at"), "matches")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -176,16 +178,22 @@ def leader_pairs(entries: DataFrame, percent: int, number: int) -> DataFrame:
 
 
 def remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that share enough shingles of their prefixes."""
+    """All pairs of different components that share enough shingles of their prefixes.
+
+    The sizes of a pair tell how many shingles it must share, and so how long both prefixes are.
+    """
     minor = entries.where("component != major")
     other = entries.select(
         "shingle",
         *(F.col(name).alias(other) for name, other in OTHER.items()),
+        F.col("at").alias("other_at"),
         F.col("matches").alias("other_matches"),
         (F.col("component") == F.col("major")).alias("in_major"),
     )
     apart = (F.col("component") != F.col("other_component")) & (F.col("in_major") | (F.col("node") < F.col("other")))
-    pairs = minor.drop("major").join(other, "shingle").where(apart & may_link(percent))
+    spare = F.least("matches", "other_matches") - required(F.col("n") + F.col("other_n"), percent)
+    in_both = (F.col("at") <= F.col("n") + spare) & (F.col("other_at") <= F.col("other_n") + spare)
+    pairs = minor.drop("major").join(other, "shingle").where(apart & may_link(percent) & in_both)
     enough = F.count("*") >= F.min(F.least("matches", "other_matches"))
     a, b = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
     return pairs.groupBy(a, b).agg(enough.alias("enough")).where("enough").select("a", "b")
@@ -193,7 +201,7 @@ def remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
 def linked_nodes(sets: DataFrame, percent: int) -> DataFrame:
     """node and component of all nodes of ``sets`` that are linked with another."""
-    entries = staged(prefixes(sets, percent, low_hashes(percent)), "prefixes")
+    entries = staged(prefixes(sets, percent), "prefixes")
     links, components = None, None
     for number in range(LEADER_ROUNDS + 1):
         still_open = open_lists(entries, components)
