@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tidyfeed.plans import landed_lines
-from tidyfeed.sources.jsonl import decode_line
+from tidyfeed.sources.jsonl import decode_line, read_jsonl
 
 # Made-up landed lines for the test, covering each kind of defect.
 CASES = [
@@ -40,6 +40,54 @@ def test_permissive_reading_keeps_first_value():
     assert decoded[9:14] == ("r1", None, "12", None, None)
 
 
+def test_odd_but_valid_lines_are_ingested_once(spark, tmp_path):
+    # Made-up lines for the test: half surrogate pairs, a very long number, deep nesting, a blank and a broken line.
+    texts = [
+        r'{"id":"r1","text":"x \ud83d y","\udc00k":1,"rating":5}',
+        '{"id":"r2","rating":' + "9" * 5_000 + "}",
+        '{"id":"r3","text":' + "[" * 3_000 + "]" * 3_000 + "}",
+        "  ",
+        '{"id":',
+    ]
+    landed = tmp_path / "landing"
+    landed.mkdir()
+    (landed / "a.jsonl").write_text("\n".join(texts) + "\n", encoding="utf-8")
+    for _ in range(2):
+        reviews, apart = landed_lines.ingest_lines(read_jsonl(spark, str(landed)), str(tmp_path / "out"))
+    typed = {r.line_no: r for r in spark.read.parquet(reviews).collect()}
+    others = {r.line_no: r.reason for r in spark.read.parquet(apart).collect()}
+    assert (typed[1].text, typed[1].extra_keys, typed[1].rating) == ("x � y", ["�k"], 5)
+    assert (typed[2].rating, typed[2].bad_fields) == (None, ["rating"])
+    assert sorted([*typed, *others]) == [1, 2, 3, 4, 5] and others[4] == "blank" and others[5] == "invalid_json"
+    landed_lines.convert_lines(read_jsonl(spark, str(landed)), str(tmp_path / "flat"))
+    assert spark.read.parquet(str(tmp_path / "flat")).count() == 4
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
+    # Made-up reviews for the test, enough to be read in several blocks.
+    for name, size in (("a", 900), ("b", 500)):
+        lines = [f'{{"id":"{name}{i}","text":"the food was great {name}{i}","rating":5}}' for i in range(1, size + 1)]
+        (tmp_path / f"{name}.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        lines = read_jsonl(spark, str(tmp_path / "*.jsonl"))
+        assert lines.rdd.getNumPartitions() > 1
+        rows = lines.collect()
+        out = landed_lines.run_validate_first_lines(lines, str(tmp_path / "strict")), landed_lines.run_dedup_first_lines(lines, str(tmp_path / "fixed"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 1_400 and len({r.line_id for r in rows}) == 1_400
+    assert all(f'{r.file_name[-7]}{r.line_no}"' in r.line for r in rows)
+    assert spark.read.json(out[0].accepted).count() == spark.read.parquet(out[1].accepted).count() == 1_400
+
+
+def test_each_line_is_decoded_once(spark, small_dir):
+    for query in (landed_lines.jsonl_quarantine, landed_lines.jsonl_ingest_with_quarantine, landed_lines.jsonl_field_types):
+        plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_strict_run_fails_on_a_bad_line(spark, small_dir):
     with pytest.raises(landed_lines.MalformedLineError):
         landed_lines.curate_validate_first_jsonl(spark, small_dir)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -226,5 +227,5 @@ def write_accepted_by_landing_day(spark: SparkSession, data_dir: str) -> DataFra
     """Write accepted rows partitioned by landing date; rows per written partition."""
     path = new_run_dir(spark, "accepted_by_day")
     write_accepted_by_day(read_feed(spark, data_dir), path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(StructType([*ACCEPTED_SCHEMA.fields, StructField("dt", DateType())])).parquet(path)
     return written.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))

@@ -29,7 +29,7 @@ from tidyfeed.sources.jsonl import (
     quarantine,
     typed_objects,
 )
-from tidyfeed.sources.sinks import write_json_object, write_jsonl
+from tidyfeed.sources.sinks import write_json_object, write_jsonl, write_parquet
 from tidyfeed.sources.tables import read_lines
 
 FILE_ORDER = ("file_name", "line_no", "line_id")
@@ -166,7 +166,12 @@ def annotated_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fails before any output when a line is not one JSON object.
     """
-    decoded = decoded_lines(spark, data_dir)
+    return annotated_lines(read_lines(spark, data_dir))
+
+
+def annotated_lines(lines: DataFrame) -> DataFrame:
+    """``annotated_landed_lines`` for any lines with line_id, file_name, line_no and line."""
+    decoded = decode_lines(lines)
     require_objects(decoded)
     records = decoded.select(
         *FILE_ORDER, "line", *[F.col("decoded").getField(f).alias(f) for f in REVIEW_FIELDS]
@@ -219,14 +224,19 @@ def rejected_records(annotated: DataFrame) -> DataFrame:
 def curate_landed_lines_job(
     spark: SparkSession, data_dir: str, out_dir: str, version: str = DATASET_VERSION
 ) -> RunOutputs:
-    """Validate-first curation of landed lines into ``out_dir``, failing before any write on a bad line.
+    """Validate-first curation of the landed lines under ``data_dir`` into ``out_dir``."""
+    return run_validate_first_lines(read_lines(spark, data_dir), out_dir, version)
+
+
+def run_validate_first_lines(lines: DataFrame, out_dir: str, version: str = DATASET_VERSION) -> RunOutputs:
+    """Validate-first curation of ``lines`` into ``out_dir``, failing before any write on a bad line.
 
     Writes accepted rows as JSON Lines with nulls kept, rejected records as
     JSON Lines (see ``rejected_records``) and the eight counters as one JSON
     object, each replacing the previous run's output.
     """
     outputs = RunOutputs.under(out_dir)
-    annotated = annotated_landed_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = annotated_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_jsonl(accepted_rows(annotated, version, seq="line_id"), outputs.accepted)
         rejected_records(annotated).write.mode("overwrite").text(outputs.rejected)
@@ -239,11 +249,38 @@ def curate_landed_lines_job(
 def curate_dedup_first_lines_job(
     spark: SparkSession, data_dir: str, out_dir: str, version: str = DATASET_VERSION
 ) -> RunOutputs:
-    """Dedup-first curation of landed lines read under the fixed schema, written as Parquet."""
-    rows = permissive_rows(decoded_lines(spark, data_dir), keep=FILE_ORDER)
+    """Dedup-first curation of the landed lines under ``data_dir`` into ``out_dir``."""
+    return run_dedup_first_lines(read_lines(spark, data_dir), out_dir, version)
+
+
+def run_dedup_first_lines(lines: DataFrame, out_dir: str, version: str = DATASET_VERSION) -> RunOutputs:
+    """Dedup-first curation of ``lines`` read under the fixed schema, written as Parquet."""
+    rows = permissive_rows(decode_lines(lines), keep=FILE_ORDER)
     return run_dedup_first(rows, out_dir, version, order=FILE_ORDER, seq="line_id")
 
 
+def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write ``lines`` as typed reviews and, apart from them, what is not one JSON object.
+
+    Both Parquet folders come from one decoding and replace those of an earlier run; every
+    line is in exactly one of them. Returns their paths.
+    """
+    root = out_dir.rstrip("/")
+    reviews, apart = f"{root}/reviews", f"{root}/quarantine"
+    decoded = decode_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet(typed_objects(decoded), reviews)
+        write_parquet(quarantine(decoded), apart)
+    finally:
+        decoded.unpersist()
+    return reviews, apart
+
+
+def convert_lines(lines: DataFrame, path: str) -> None:
+    """Write the non-blank ``lines`` as Parquet under the fixed five-field schema, replacing earlier output."""
+    write_parquet(permissive_rows(decode_lines(lines)), path)
+
+
 def quarantine_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined lines per landing date (the ``dt=`` folder of the file) and reason.
 
