@@ -3,7 +3,7 @@ from __future__ import annotations
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tidyfeed.llm.sentence_pieces import with_decoded_text, with_piece_ids
+from tidyfeed.llm.sentence_pieces import with_pieces
 from tidyfeed.llm.staging import tokenizer_path
 from tidyfeed.llm.token_counts import with_token_counts
 
@@ -32,7 +32,7 @@ def test_token_counts_equal_the_tokenizer_library(as_documents):
 def test_piece_ids_equal_the_library_and_decode_to_the_text(as_documents):
     file = tokenizer_path("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=file)
-    encoded = with_decoded_text(with_piece_ids(as_documents(TEXTS), file), file)
+    encoded = with_pieces(as_documents(TEXTS), file)
     for row in encoded.collect():
         text = TEXTS[row.doc_id] or ""
         assert list(row.piece_ids) == library.encode(text)
@@ -43,7 +43,7 @@ def test_test_corpus_matches_both_libraries(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
     counts, pieces = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     tokenizer, processor = Tokenizer.from_file(counts), sentencepiece.SentencePieceProcessor(model_file=pieces)
-    for row in with_piece_ids(with_token_counts(documents, counts), pieces).collect():
+    for row in with_pieces(with_token_counts(documents, counts), pieces).collect():
         assert row.n_tokens == len(tokenizer.encode(row.text or "", add_special_tokens=False).ids)
         assert list(row.piece_ids) == processor.encode(row.text or "")
 
@@ -51,4 +51,4 @@ def test_test_corpus_matches_both_libraries(spark, small_dir):
 def test_empty_tables_give_empty_results(as_documents):
     empty = as_documents(["x"]).limit(0)
     assert with_token_counts(empty, tokenizer_path("byte_bpe_50k.json")).count() == 0
-    assert with_piece_ids(empty, tokenizer_path("piece_bpe_32k.model")).count() == 0
+    assert with_pieces(empty, tokenizer_path("piece_bpe_32k.model")).count() == 0

@@ -130,39 +130,32 @@ class PieceModel:
         return text[1:] if text.startswith(" ") else text
 
 
-def with_piece_ids(texts: DataFrame, model_file: str, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """``texts`` with the array ``ids`` of each text's pieces; null and empty texts have an empty array."""
+def with_pieces(texts: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+    """``texts`` with piece_ids, the array of each text's pieces, and decoded, the text read back from them.
+
+    Null and empty texts have an empty array and an empty text. One Python process a task does
+    both, so the model is held once. Columns of these names are replaced.
+    """
     model = texts.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
-    @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<piece_ids: array<int>, decoded: string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = PieceModel(model.value)
         for batch in batches:
             rows = [pieces.encode(t.as_py() or "") for t in batch]
+            back = pa.array([pieces.decode(np.frombuffer(r, np.int32).tolist()) for r in rows], pa.string())
             offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int64).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(rows), np.int32)))
-
-    return texts.withColumn(ids, encoded(F.col(text)))
-
-
-def with_decoded_text(encoded: DataFrame, model_file: str, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
-    """``encoded`` with the text that its piece ids stand for; a null array gives an empty text."""
-    model = encoded.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = PieceModel(model.value)
-        for batch in batches:
-            yield pa.array([pieces.decode(row.values.to_pylist() if row.is_valid else []) for row in batch], pa.string())
+            ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            yield pa.StructArray.from_arrays([ids, back], ["piece_ids", "decoded"])
 
-    return encoded.withColumn(text, decoded(F.col(ids)))
+    others = [F.col(f"`{name}`") for name in texts.columns if name not in ("piece_ids", "decoded")]
+    both = texts.select(F.struct(*others).alias("row"), coded(F.col(text)).alias("coded"))
+    return both.select("row.*", "coded.*")
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``documents`` with piece_ids, their number n_pieces, and decoded, the text read back from them."""
-    model_file = tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
-    encoded = with_piece_ids(documents, model_file)
-    return with_decoded_text(encoded, model_file).withColumn("n_pieces", F.size("piece_ids"))
+    return with_pieces(documents, tokenizer_path("piece_bpe_32k.model", tokenizer_dir)).withColumn("n_pieces", F.size("piece_ids"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
