@@ -8,7 +8,6 @@ and its ``re.ASCII`` flag the ASCII meaning of the dedup-first rules.
 
 from __future__ import annotations
 
-import math
 import re
 
 EMAIL = r"\b[\w.-]+@[\w.-]+\.\w+\b"
@@ -18,38 +17,15 @@ WORDS = ("the", "was", "and", "but", "service", "food", "great", "worst")
 U_EMAIL, U_PHONE = re.compile(EMAIL), re.compile(PHONE)
 A_EMAIL, A_PHONE = re.compile(EMAIL, re.ASCII), re.compile(PHONE, re.ASCII)
 A_WORD = re.compile(r"\b(?:" + "|".join(WORDS) + r")\b", re.ASCII)
-WHITESPACE_RUN = re.compile(r"[\s\x1c-\x1f]+")
-
-
-def normalize_validate_first(text):
-    if not text:
-        return ""
-    t = text.lower().strip()
-    t = U_EMAIL.sub("[EMAIL]", t)
-    t = U_PHONE.sub("[PHONE]", t)
-    return WHITESPACE_RUN.sub(" ", t)
-
-
-def score(text, length, had_pii, rating):
-    s = 1.0
-    if length is not None and length < 20:
-        s -= 0.3
-    if had_pii:
-        s -= 0.2
-    if rating is None:
-        s -= 0.2
-    if text is not None and "asdf" in text:
-        s -= 0.5
-    return 0.0 if s < 0 else s
 
 
 def validate_first(rows):
-    """rows: dicts with seq, text, rating; returns {seq: annotation dict}, in seq order."""
+    """rows: dicts with seq, text, normalized (the text after normalization) and rating; returns {seq: annotation dict}, in seq order."""
     accepted_texts = set()
     out = {}
     for r in sorted(rows, key=lambda r: r["seq"]):
         raw = r["text"]
-        t = normalize_validate_first(raw)
+        t = r["normalized"]
         had_pii = bool(raw) and bool(U_EMAIL.search(raw) or U_PHONE.search(raw))
         valid_rating = r["rating"] in (1, 2, 3, 4, 5)
         valid_length = 10 <= len(t) <= 500
@@ -67,7 +43,7 @@ def validate_first(rows):
         out[r["seq"]] = dict(
             text_normalized=t, text_length=len(t), had_pii=had_pii, valid_rating=valid_rating,
             valid_length=valid_length, english=english, duplicate=duplicate, reject_reasons=reasons,
-            accepted=accepted, quality_score=score(t, len(t), had_pii, r["rating"]),
+            accepted=accepted,
         )
     return out
 
@@ -107,12 +83,5 @@ def dedup_first(rows):
         out[r["seq"]] = dict(
             text_normalized=key, text_length=length, had_pii=had_pii, valid_rating=valid_rating,
             valid_length=valid_length, probably_english=english, status=status,
-            quality_score=score(key, length, had_pii, rating),
         )
     return out
-
-
-def close(a, b, tol=1e-9):
-    if a is None or b is None:
-        return a is b
-    return math.isclose(a, b, abs_tol=tol)

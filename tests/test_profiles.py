@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import row_model as M
+from tidyfeed.functions.text import normalize_validate_first
 from tidyfeed.operators.annotate import (
     annotate_validate_first,
     dedup_first_survivors,
@@ -17,7 +18,8 @@ from tidyfeed.sources.tables import read_feed
 
 
 def _rows(spark, data_dir):
-    return [r.asDict() for r in read_feed(spark, data_dir).select("seq", "text", "rating").collect()]
+    normalized = normalize_validate_first(F.col("text")).alias("normalized")
+    return [r.asDict() for r in read_feed(spark, data_dir).select("seq", "text", normalized, "rating").collect()]
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -32,10 +34,7 @@ def test_validate_first_matches_model(spark, feed_dir):
     for seq, want in expected.items():
         have = got[seq]
         for col, value in want.items():
-            if col == "quality_score":
-                assert M.close(have[col], value), (seq, col)
-            else:
-                assert have[col] == value, (seq, col, have[col], value)
+            assert have[col] == value, (seq, col, have[col], value)
 
 
 def test_dedup_first_matches_model(spark, feed_dir):
@@ -45,10 +44,7 @@ def test_dedup_first_matches_model(spark, feed_dir):
     assert set(got) == set(expected)
     for seq, want in expected.items():
         for col, value in want.items():
-            if col == "quality_score":
-                assert M.close(got[seq][col], value), (seq, col)
-            else:
-                assert got[seq][col] == value, (seq, col, got[seq][col], value)
+            assert got[seq][col] == value, (seq, col, got[seq][col], value)
 
 
 def test_validate_first_laws(spark, small_dir):

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import row_model as M
+from tidyfeed.functions.text import normalize_validate_first
 from tidyfeed.plans import reports, validate_first
 from tidyfeed.sources.tables import read_feed
 
 
 @pytest.fixture(scope="module")
 def model(spark, odd_dir):
-    rows = [r.asDict() for r in read_feed(spark, odd_dir).select("seq", "text", "rating", "source").collect()]
+    normalized = normalize_validate_first(F.col("text")).alias("normalized")
+    rows = [r.asDict() for r in read_feed(spark, odd_dir).select("seq", "text", normalized, "rating", "source").collect()]
     return rows, M.validate_first(rows)
 
 

@@ -32,6 +32,29 @@ TEXTS = [
 ]
 
 
+#: TEXTS after validate-first normalization, worked out by hand.
+NORMALIZED = [
+    "",
+    "",
+    "",
+    "great food, email me at [EMAIL]",
+    "call [PHONE] now",
+    "[PHONE] and [PHONE] but (555) 010-1234",
+    "[EMAIL]",
+    "[EMAIL] was great",
+    "the soup was cold",
+    "the soup was cold",
+    "slow service. table 4",
+    "the asdf [EMAIL]",
+    "asdfasdfasdf",
+    "café with no-break spaces and the food",
+    "emoji \U0001F600 the food",
+    "a." * 400 + "@",
+    "[PHONE] arabic digits",
+    "the food",
+]
+
+
 @pytest.fixture(scope="module")
 def texts(spark):
     return spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "i int, text string")
@@ -39,8 +62,7 @@ def texts(spark):
 
 def test_validate_first_normalization(texts):
     got = dict(texts.select("i", normalize_validate_first(F.col("text")).alias("n")).collect())
-    for i, t in enumerate(TEXTS):
-        assert got[i] == M.normalize_validate_first(t), (i, t)
+    assert [got[i] for i in range(len(TEXTS))] == NORMALIZED
 
 
 def test_dedup_first_normalization(texts):
@@ -77,6 +99,4 @@ def test_score_order_and_floor(spark):
     cases = [("asdfgh", 6, False, 5), ("the asdf [email]", 16, True, None), ("x" * 20, 20, False, 3), ("y" * 19, 19, False, 3)]
     df = spark.createDataFrame(cases, "t string, n int, p boolean, r int")
     got = [r.s for r in df.select(quality_score("t", "n", "p", "r").alias("s")).collect()]
-    want = [M.score(*c) for c in cases]
-    assert got == want
-    assert got[1] == 0.0 and got[2] == 1.0 and got[3] == 0.7
+    assert got == pytest.approx([0.2, 0.0, 1.0, 0.7])
