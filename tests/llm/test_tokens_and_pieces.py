@@ -3,7 +3,7 @@ from __future__ import annotations
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tidyfeed.llm.sentence_pieces import with_pieces
+from tidyfeed.llm.sentence_pieces import BYTES_AT_ONCE, with_pieces
 from tidyfeed.llm.staging import tokenizer_path
 from tidyfeed.llm.token_counts import with_token_counts
 
@@ -52,3 +52,14 @@ def test_empty_tables_give_empty_results(as_documents):
     empty = as_documents(["x"]).limit(0)
     assert with_token_counts(empty, tokenizer_path("byte_bpe_50k.json")).count() == 0
     assert with_pieces(empty, tokenizer_path("piece_bpe_32k.model")).count() == 0
+
+
+def test_texts_beyond_one_slice_keep_their_rows(as_documents):
+    file = tokenizer_path("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    texts = ["one small text", "long words " * (BYTES_AT_ONCE // 8), None, "after " * (BYTES_AT_ONCE // 10), "", "the last text"]
+    found = {r.doc_id: r for r in with_pieces(as_documents(texts).coalesce(1), file).collect()}
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        assert list(found[i].piece_ids) == library.encode(text or "")
+        assert found[i].decoded == (text or "")

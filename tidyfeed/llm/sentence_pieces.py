@@ -17,19 +17,22 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyfeed.llm.staging import read_table, tokenizer_path
+from tidyfeed.llm.staging import read_table, slices_by_size, tokenizer_path
 
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ɏ"
 #: Merging never crosses the end of a match: no piece goes on after a Latin letter but with another.
 WORD = re.compile(f"{SPACE}*[^{SPACE}{LATIN}]*[{LATIN}]+|{SPACE}*[^{SPACE}{LATIN}]+|{SPACE}+")
 CROSSING = re.compile(f"[^{SPACE}]{SPACE}|[{LATIN}][^{SPACE}{LATIN}]")
-REMEMBERED_WORDS = 800_000
-REMEMBERED_PAIRS = 2_000_000
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PAIRS = 500_000
+#: A task holds the pieces and decoded texts of this many bytes of text at once, or of one longer text.
+BYTES_AT_ONCE = 2_000_000
 
 
 class PieceModel:
@@ -142,11 +145,13 @@ def with_pieces(texts: DataFrame, model_file: str, text: str = "text") -> DataFr
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = PieceModel(model.value)
         for batch in batches:
-            rows = [pieces.encode(t.as_py() or "") for t in batch]
-            back = pa.array([pieces.decode(np.frombuffer(r, np.int32).tolist()) for r in rows], pa.string())
-            offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int64).astype(np.int32)
-            ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(rows), np.int32)))
-            yield pa.StructArray.from_arrays([ids, back], ["piece_ids", "decoded"])
+            sizes = pc.fill_null(pc.binary_length(batch), 0).to_pylist()
+            for part in slices_by_size(sizes, BYTES_AT_ONCE):
+                rows = [pieces.encode(t.as_py() or "") for t in batch[part]]
+                back = pa.array([pieces.decode(np.frombuffer(r, np.int32).tolist()) for r in rows], pa.string())
+                offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int64).astype(np.int32)
+                ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(rows), np.int32)))
+                yield pa.StructArray.from_arrays([ids, back], ["piece_ids", "decoded"])
 
     others = [F.col(f"`{name}`") for name in texts.columns if name not in ("piece_ids", "decoded")]
     both = texts.select(F.struct(*others).alias("row"), coded(F.col(text)).alias("coded"))
