@@ -3,7 +3,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
-from tidyfeed.llm.sharding import balanced_shards
+from tidyfeed.llm.sharding import admissions, balanced_shards
 
 
 def test_shards_are_even_without_gaps_and_copies_stay_together(as_documents):
@@ -29,3 +29,24 @@ def test_few_repeated_and_no_rows(as_documents):
     rows = balanced_shards(as_documents([(1, "a"), (1, "a"), (None, "b")]), shards=8).collect()
     assert len(rows) == 3 and max(Counter(r.shard for r in rows).values()) == 1
     assert balanced_shards(as_documents(["x"]).limit(0)).count() == 0
+
+
+def test_small_groups_stay_whole_beside_one_larger_than_a_shard(as_documents):
+    texts = ["hot"] * 400 + [f"copied {i % 200}" for i in range(600)] + [f"single {i}" for i in range(200)]
+    shards_of, sizes = defaultdict(set), Counter()
+    for row in balanced_shards(as_documents(texts), shards=8).collect():
+        shards_of[texts[row.doc_id]].add(row.shard)
+        sizes[row.shard] += 1
+    assert set(sizes.values()) == {150}
+    assert [text for text, shards in shards_of.items() if len(shards) > 1] == ["hot"]
+
+
+def test_refused_groups_go_to_another_shard_with_room():
+    room = {0: 10, 1: 10, 2: 10}
+    taken, groups = Counter(), Counter()
+    for copies, wish, first, end, shard, free in admissions({(7, 0): 3, (3, 0): 2, (2, 1): 1}, room):
+        taken[shard] += copies * (end - first)
+        groups[copies, wish] += end - first
+        assert free == 0
+    assert groups == {(7, 0): 3, (3, 0): 2, (2, 1): 1}
+    assert all(taken[shard] <= size for shard, size in room.items())

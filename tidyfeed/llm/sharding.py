@@ -1,15 +1,18 @@
 """Balanced label propagation: documents with equal texts gather in one shard, and shards stay even.
 
-Documents start on shards dealt by hash. In each round every linked document asks for the
-shard that holds most of its neighbours, and a shard admits no more than it has room for.
-Documents without neighbours are free to go anywhere, so they fill the shards up to one size.
+Documents start on shards dealt by hash. Each group of copies asks for the shard that holds most
+of it. Shards admit whole groups, large ones first, while they have room; a refused group goes to
+another shard that has. Documents without copies are free to go anywhere, so they fill the shards
+up to one size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,6 +20,8 @@ from pyspark.sql.window import Window
 from tidyfeed.llm.staging import read_table, small_side, staged
 
 ROWS_PER_BUCKET = 50_000
+#: Where the groups of a size and wish go: those with places from first up to end, to one shard.
+ADMISSIONS = pa.schema([(name, pa.int64()) for name in ("copies", "wish", "first", "end", "shard", "free")])
 
 
 def share(seed: int) -> Column:
@@ -29,35 +34,49 @@ def by_shard(values: dict[int, float], shard: Column) -> Column:
     return F.element_at(F.create_map(*(F.lit(x) for item in sorted(values.items()) for x in item)), shard)
 
 
-def propagate(linked: DataFrame, shards: int, quota: int, rounds: int) -> DataFrame:
-    """``linked`` (doc_id, link, shard, ...) after up to ``rounds`` rounds of moves."""
-    for number in range(rounds):
-        votes = linked.groupBy("link", "shard").count()
-        rank = F.struct("count", F.xxhash64("link", "shard"))
-        wishes = votes.groupBy("link").agg(F.max_by("shard", rank).alias("wish"))
-        asked = linked.join(wishes, "link")
-        flows = asked.groupBy("shard", "wish").count().collect()  # at most shards * shards rows
-        staying = {s: sum(f["count"] for f in flows if f.shard == f.wish == s) for s in range(shards)}
-        coming = {s: sum(f["count"] for f in flows if f.shard != f.wish == s) for s in range(shards)}
-        admitted = {s: min(1.0, max(0, quota - staying[s]) / coming[s]) if coming[s] else 0.0 for s in range(shards)}
-        if not any(admitted.values()):
-            break
-        moves = share(number + 1) < by_shard(admitted, F.col("wish"))
-        linked = staged(asked.withColumn("shard", F.when(moves, F.col("wish")).otherwise(F.col("shard"))).drop("wish"), "shards")
-    return linked
+def even_sizes(total: int, shards: int) -> dict[int, int]:
+    return {s: total // shards + (s < total % shards) for s in range(shards)}
 
 
-def numbered(placed: DataFrame, rows: int) -> DataFrame:
-    """``placed`` with each row's place in its shard, counted from 0, linked documents first.
+def admissions(wishes: dict[tuple[int, int], int], room: dict[int, int]) -> list[tuple[int, ...]]:
+    """Rows of ADMISSIONS for ``wishes``, the number of groups by copies and wished shard.
+
+    A group that no shard can take whole is free: it comes after all others, and what is over
+    its shard's size moves on.
+    """
+    room, admitted, waiting = dict(room), [], []
+    placed: dict[tuple[int, int], int] = defaultdict(int)
+
+    def admit(copies: int, wish: int, shard: int, groups: int, free: int = 0) -> None:
+        first = placed[copies, wish]
+        placed[copies, wish] += groups
+        room[shard] -= groups * copies
+        admitted.append((copies, wish, first, first + groups, shard, free))
+
+    for size in sorted({copies for copies, _ in wishes}, reverse=True):
+        alike = [(wish, groups) for (copies, wish), groups in sorted(wishes.items()) if copies == size]
+        for wish, groups in alike:
+            admit(size, wish, wish, min(groups, room[wish] // size))
+        for wish, groups in alike:
+            for shard in sorted(room, key=lambda s: -room[s]):
+                admit(size, wish, shard, min(groups - placed[size, wish], room[shard] // size))
+            waiting += [(size, wish)] * (groups - placed[size, wish])
+    for copies, wish in waiting:
+        admit(copies, wish, max(room, key=lambda s: room[s]), 1, free=1)
+    return [row for row in admitted if row[2] < row[3]]
+
+
+def numbered(rows: DataFrame, total: int, within: Sequence[str], first: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``rows`` with each row's place among those with equal ``within``, counted from 0 and ordered by ``first``.
 
     Rows are numbered inside buckets of bounded size, and each bucket starts where the ones
-    before it end, so no task sorts a whole shard.
+    before it end, so no task sorts all rows of a kind.
     """
-    bucketed = placed.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(16 + rows // ROWS_PER_BUCKET)))
-    keys = ["shard", "alone", "bucket"]
-    before = Window.partitionBy("shard").orderBy("alone", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(order[0]), F.lit(16 + total // ROWS_PER_BUCKET)))
+    keys = [*within, *first, "bucket"]
+    before = Window.partitionBy(*within).orderBy(*first, "bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = bucketed.groupBy(keys).count().withColumn("start", F.coalesce(F.sum("count").over(before), F.lit(0)))
-    row = F.row_number().over(Window.partitionBy(keys).orderBy("doc_id", "size", "text_crc32"))
+    row = F.row_number().over(Window.partitionBy(keys).orderBy(*order))
     return (
         bucketed.withColumn("row", row)
         .join(small_side(starts.drop("count")), keys)
@@ -66,13 +85,31 @@ def numbered(placed: DataFrame, rows: int) -> DataFrame:
     )
 
 
+def gathered(linked: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """``linked`` (doc_id, link, copies, shard, ...) with whole groups in a shard, and free, 1 for groups that no shard could take whole.
+
+    A group larger than a shard is dealt into as few parts as fit, and each part is a group.
+    """
+    most = max(sizes.values())
+    parts = F.when(F.col("copies") > most, F.floor(F.col("copies") / max(most, 1)) + 1).otherwise(1)
+    linked = linked.withColumn("part", F.floor(share(1) * parts)).drop("copies")
+    votes = linked.groupBy("link", "part", "shard").count()
+    rank = F.struct("count", F.xxhash64("link", "shard"))
+    groups = staged(votes.groupBy("link", "part").agg(F.max_by("shard", rank).alias("wish"), F.sum("count").alias("copies")), "shards")
+    wishes = {(r.copies, r.wish): r["count"] for r in groups.groupBy("copies", "wish").count().collect()}
+    columns = zip(*admissions(wishes, sizes), strict=True) if wishes else [[]] * len(ADMISSIONS)
+    plan = linked.sparkSession.createDataFrame(pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=ADMISSIONS))
+    placed = numbered(groups, groups.count(), ["copies", "wish"], [], ["link", "part"]).join(F.broadcast(plan), ["copies", "wish"])
+    placed = placed.where("place >= first and place < end").select("link", "part", F.col("shard").cast("int"), F.col("free").cast("int"))
+    return linked.drop("shard").join(small_side(staged(placed, "shards")), ["link", "part"]).drop("part")
+
+
 def evened(placed: DataFrame, counts: dict[int, int], shards: int) -> DataFrame:
     """``placed`` with shard and slot such that shard sizes differ by one row at most.
 
-    The last rows of overfull shards, the documents without links, go to the free slots.
+    The last rows of overfull shards, those free to go anywhere, go to the free slots.
     """
-    total = sum(counts.values())
-    quota = {s: total // shards + (s < total % shards) for s in range(shards)}
+    quota = even_sizes(sum(counts.values()), shards)
     order: Callable[[dict[int, int]], dict[int, int]] = lambda sizes: dict(
         zip(range(shards), accumulate((sizes[s] for s in range(shards)), initial=0), strict=False)
     )
@@ -88,7 +125,7 @@ def evened(placed: DataFrame, counts: dict[int, int], shards: int) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", target.alias("shard"), slot.cast("long").alias("slot"))
 
 
-def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = 4) -> DataFrame:
+def balanced_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
     """Each row of ``documents`` (doc_id, text) with its size, text_crc32, shard and slot.
 
     Size is the text's UTF-8 bytes plus one. Shards hold equally many rows, or one more; slots
@@ -107,12 +144,12 @@ def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = 4) -> D
         "shards",
     )
     total = rows.count()
-    copies = small_side(rows.groupBy("link").count().where("count > 1").select("link"))
-    linked = propagate(staged(rows.join(copies, "link", "left_semi"), "shards"), shards, -(-total // shards), rounds)
-    alone = rows.join(copies, "link", "left_anti")
-    placed = linked.withColumn("alone", F.lit(0)).unionByName(alone.withColumn("alone", F.lit(1)))
+    copies = small_side(staged(rows.groupBy("link").agg(F.count("*").alias("copies")).where("copies > 1"), "shards"))
+    linked = gathered(rows.join(copies, "link"), even_sizes(total, shards))
+    alone = rows.join(copies, "link", "left_anti").withColumn("free", F.lit(2))
+    placed = staged(linked.unionByName(alone), "shards")
     counts = {s: 0 for s in range(shards)} | {r.shard: r["count"] for r in placed.groupBy("shard").count().collect()}
-    return evened(numbered(placed, total), counts, shards)
+    return evened(numbered(placed, total, ["shard"], ["free"], ["doc_id", "size", "text_crc32"]), counts, shards)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
