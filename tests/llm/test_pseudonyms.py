@@ -62,3 +62,24 @@ def test_checksum_of_long_and_short_numbers(spark):
 def test_no_python_runs_on_the_executors(as_documents):
     plan = with_pseudonyms(as_documents(["x"]), "key")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_phones_of_other_countries_and_dates_with_the_day_first(as_documents):
+    # These numbers are made up.
+    phones = ["+49 30 1234567", "+49 (0)30 1234567", "+49301234567", "0049 30 1234567", "+33 1 23 45 67 89", "+34 612 345 678", "+44 20 7946 0958", "+351 21 123 4567"]
+    found = replaced(as_documents, [f"Tel. {v}, 2020" for v in [*phones, "25/12/2020", "2020-12-25"]])
+    for value, text in zip([*phones, "25/12/2020"], found, strict=False):
+        new = re.fullmatch(r"Tel\. (.+), 2020", text)[1]
+        assert new != value and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", value)
+    own = [re.sub(r"\D", "", text[5:-6]) for text in found]
+    assert [n.startswith(c) for n, c in zip(own, ["49", "490", "49", "0049", "33", "34", "44", "351"], strict=False)] == [True] * 8
+    assert len({n[-9:] for n in own[:4]}) == 1
+    day = date.fromisoformat(found[-1][5:15])
+    assert f"{day:%d/%m/%Y}" in found[-2]
+
+
+def test_numbers_near_a_phone_and_signed_numbers_stay(as_documents):
+    # These numbers are made up.
+    found = replaced(as_documents, ["+33 1 23 45 67 89 2020", "+1 (217) 555-7713 12 times", "at +48.8566140, +2.3522219", "+34 500 000 people", "+12 345 678"])
+    assert found[0].endswith(" 2020") and found[1].endswith(" 12 times")
+    assert found[2:] == ["at +48.8566140, +2.3522219", "+34 500 000 people", "+12 345 678"]

@@ -15,6 +15,16 @@ from tidyfeed.llm.staging import read_table
 
 KEY_SETTING = "spark.tidyfeed.pseudonym.key"
 ROUNDS = 8
+#: Country codes of phone numbers; those that are not listed have three digits.
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+#: A digit of a phone number and what may stand before it.
+NEXT_DIGIT = r"(?:[ \u00a0\u202f./()-]{0,3}\d)"
+#: A phone number with its country code, in any grouping. Where all numbers of a country have one length, a number
+#: that follows is not taken for a part of it. Up to seven digits after a point alone are a decimal fraction.
+ABROAD = (
+    r"(?<![\d+])(?:\+|00(?=[1-9]\d{0,2}[ (/-]))(?!\d{1,3}\.\d{1,7}(?![ ./-]?\d))"
+    rf"(?:[17]{NEXT_DIGIT}{{10}}|3[34](?: ?\(0\))?{NEXT_DIGIT}{{9}}|(?![17]|3[34]){COUNTRY}(?: ?\(0\))?{NEXT_DIGIT}{{7,12}})(?!\d)"
+)
 #: What may be a value, by kind; the first that matches decides.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
@@ -22,11 +32,12 @@ PATTERNS = {
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": ABROAD + r"|(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
 }
 ANY_VALUE = "|".join(PATTERNS.values())
 #: Dates from 1700 to 2099 are 400 years of the calendar: 146,097 days, or 189 times 773.
 FIRST_DAY, DATE_SIDES = "1700-01-01", (189, 773)
+SLASHED, MONTH_FIRST, DAY_FIRST = r"^(\d\d)/(\d\d)/(\d{4})$", "$3-$1-$2", "$3-$2-$1"
 #: Social security numbers have areas 001 to 899 without 666, groups 01 to 99 and serials 0001 to 9999.
 SOCIAL_SIDES = (898 * 99, 9999)
 
@@ -47,9 +58,19 @@ def checksum(digits: Column) -> Column:
 
 
 def iso_date(value: Column) -> Column:
-    """A date in one of the three layouts, null if there is no such day; slashed dates have the month first."""
+    """A date in one of the three layouts, null if there is no such day.
+
+    Slashed dates have the month first, or the day if there is no such day otherwise.
+    """
     turned = F.regexp_replace(value, r"^(\d\d)\.(\d\d)\.(\d{4})$", "$3-$2-$1")
-    return F.regexp_replace(turned, r"^(\d\d)/(\d\d)/(\d{4})$", "$3-$1-$2").try_cast("date")
+    return F.coalesce(*(F.regexp_replace(turned, SLASHED, order).try_cast("date") for order in (MONTH_FIRST, DAY_FIRST)))
+
+
+def kept_digits(value: Column, digits: Column) -> Column:
+    """How many digits of a phone number are its country code, with the zeros before and after it."""
+    abroad = value.startswith("+") | (value.startswith("00") & (F.length(digits) > 10))
+    code = F.length(F.regexp_extract(digits, f"^(?:00)?{COUNTRY}", 0)) + value.contains("(0)").cast("int")
+    return F.when(abroad, code).otherwise(F.length(digits) - 10)
 
 
 def sides(left: Column, right: Column, left_size: Column | int, right_size: Column | int) -> Column:
@@ -76,7 +97,10 @@ def parsed(found: Column) -> Column:
     half = F.floor(inner / 2).cast("int")
     card = sides(number(digits, F.lit(2), half), number(digits, half + 2, inner - half), F.pow(F.lit(10), half), F.pow(F.lit(10), inner - half))
     card = F.when((checksum(digits) % 10 == 0) & (digits.cast("decimal(20,0)") > 0), card)
-    phone = sides(number(digits, -10, 5), number(digits, -5, 5), 10**5, 10**5)
+    country = kept_digits(value, digits)
+    own = F.length(digits) - country
+    left = F.floor(own / 2).cast("int")
+    phone = sides(number(digits, country + 1, left), number(digits, country + left + 1, own - left), F.pow(F.lit(10), left), F.pow(F.lit(10), own - left))
     return (
         F.when(kind == "date", date)
         .when(kind == "address", address)
@@ -128,17 +152,18 @@ def written(found: Column, sizes: Column, new: Column) -> Column:
     value, digits, kind = found.value, found.digits, found.kind
     day = F.date_add(F.lit(FIRST_DAY).cast("date"), (new.left * DATE_SIDES[1] + new.right).cast("int"))
     date = F.when(value.contains("-"), day.cast("string")).when(value.contains("."), F.date_format(day, "dd.MM.yyyy"))
+    month_first = F.regexp_replace(value, SLASHED, MONTH_FIRST).try_cast("date").isNotNull()
     octets = (F.floor(new.left / 256), new.left % 256, F.floor(new.right / 256), new.right % 256)
     area = F.floor(new.left / 99) + 1
     social = F.concat(padded(area + (area > 665).cast("int"), 3), padded(new.left % 99 + 1, 2), padded(new.right + 1, 4))
     half = F.length(sizes.left_size.cast("string")) - 1
     body = F.concat(F.substring(digits, 1, 1), padded(new.left, half), padded(new.right, F.length(digits) - 2 - half))
     card = F.concat(body, ((10 - checksum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string"))
-    country = F.substring(digits, F.lit(1), F.length(digits) - 10)
-    phone = F.concat(country, padded(new.left, 5), padded(new.right, 5))
+    country = kept_digits(value, digits)
+    phone = F.concat(F.substring(digits, F.lit(1), country), padded(new.left, half), padded(new.right, F.length(digits) - country - half))
     new_digits = F.when(kind == "social", social).when(kind == "card", card).otherwise(phone)
     return (
-        F.when(kind == "date", date.otherwise(F.date_format(day, "MM/dd/yyyy")))
+        F.when(kind == "date", date.when(month_first, F.date_format(day, "MM/dd/yyyy")).otherwise(F.date_format(day, "dd/MM/yyyy")))
         .when(kind == "address", F.concat_ws(".", *(o.cast("string") for o in octets)))
         .otherwise(laid_out(value, new_digits))
     )
@@ -157,7 +182,8 @@ def with_pseudonyms(documents: DataFrame, key: str, text: str = "text") -> DataF
     """``documents`` with pseudonyms for the personal data in ``text``.
 
     Numbers that fail their check (a card's checksum, a day that does not exist) stay as they are,
-    as do null and empty texts and all other columns. Repeated rows stay repeated.
+    as do null and empty texts and all other columns. Repeated rows stay repeated. Phone numbers
+    are found in any grouping after a country code; without one, only as three, three and four digits.
     """
 
     def classified(value: Column) -> Column:
