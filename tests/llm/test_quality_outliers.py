@@ -41,6 +41,20 @@ def test_outliers_of_a_group_go_and_its_usual_texts_stay(as_documents):
     assert {r.doc_id for r in found if r.kept} == {i for i, _ in usual}
 
 
+def test_short_junk_goes_and_short_texts_with_a_few_symbols_stay(as_documents):
+    draw = random.Random(7)
+
+    def prose(size, every=0):
+        words = ("".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 10))) for _ in range(size))
+        return " ".join(word + "#" * (every > 0 and i % every == 0) for i, word in enumerate(words))
+
+    usual = [(i, prose(draw.choice([12, 20, 80, 300]))) for i in range(300)]
+    bold = [(400 + i, f"**{prose(1)}** {prose(size)}") for i, size in enumerate([14, 20, 40, 80])]
+    junk = [(1_000 + size, prose(size, every=2)) for size in range(20, 81, 5)]
+    found = judged_documents(as_documents(usual + bold + junk)).collect()
+    assert {r.doc_id for r in found if r.kept} == {i for i, _ in usual + bold}
+
+
 def test_missing_groups_and_no_rows(as_documents):
     documents = as_documents(["one two three four five six seven eight nine ten eleven"] * 3, lang=None, source=None)
     assert [r.kept for r in judged_documents(documents).collect()] == [True] * 3

@@ -27,8 +27,10 @@ STEPS = 3
 CUTOFF = 28.5
 #: Rarer groups are judged together.
 MIN_GROUP_ROWS = 100
-#: Counts are smoothed by this many average words or lines, so that a few words prove nothing.
-SMOOTHING_WORDS, AVERAGE_WORD, SMOOTHING_LINES = 50, 6, 5
+#: The variance of the lengths of words in one text.
+WORD_VARIANCE = 9.0
+#: What one chance event adds to a count: a symbol, a repeated line, or a run of words and its repetition.
+EVENT = {"symbols": 1, "dup_lines": 1, "repeats": 2 * WINDOW}
 #: Deviations below these are never outlying: characters a word, and shares of words or lines.
 LEAST_DEVIATION = {"word_length": 0.25, "symbols": 0.05, "dup_lines": 0.1, "repeats": 0.05}
 VECTOR = tuple(LEAST_DEVIATION)
@@ -89,14 +91,18 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 
 def vector() -> list[Column]:
-    """The statistics that are compared, smoothed for short texts."""
-    words, lines = F.col("n_words") + SMOOTHING_WORDS, F.col("n_lines") + SMOOTHING_LINES
-    return [
-        (F.col("word_chars") + SMOOTHING_WORDS * AVERAGE_WORD) / words,
-        F.col("n_symbols") / words,
-        F.col("n_dup_lines") / lines,
-        F.col("n_repeat_words") / words,
-    ]
+    """The statistics that are compared: characters a word, and shares of words or lines."""
+    words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
+    return [F.col("word_chars") / words, F.col("n_symbols") / words, F.col("n_dup_lines") / lines, F.col("n_repeat_words") / words]
+
+
+def sampling_variance(i: int) -> Column:
+    """How far chance alone moves a statistic in a usual text of the row's length; one event more proves nothing."""
+    name = VECTOR[i]
+    size = F.greatest("n_lines" if name == "dup_lines" else "n_words", F.lit(1))
+    if name == "word_length":
+        return WORD_VARIANCE / size
+    return EVENT[name] / size * (F.col(f"m_{i}") + EVENT[name] / size)
 
 
 def with_triangle(groups: DataFrame) -> DataFrame:
@@ -108,10 +114,12 @@ def with_triangle(groups: DataFrame) -> DataFrame:
 
 
 def distance() -> Column:
-    """The squared Mahalanobis distance of a row from its group's mean."""
+    """The squared Mahalanobis distance of a row from its group's mean, where each deviation may be larger by its sampling error."""
     solved: list[Column] = []
     for i, name in enumerate(VECTOR):
-        rest = F.col(name) - F.col(f"m_{i}") - sum((F.col(f"l_{i}_{j}") * z for j, z in enumerate(solved)), F.lit(0.0))
+        variance = sum((F.col(f"l_{i}_{j}") * F.col(f"l_{i}_{j}") for j in range(i + 1)), F.lit(0.0))
+        deviation = (F.col(name) - F.col(f"m_{i}")) * F.sqrt(variance / (variance + sampling_variance(i)))
+        rest = deviation - sum((F.col(f"l_{i}_{j}") * z for j, z in enumerate(solved)), F.lit(0.0))
         solved.append(rest / F.col(f"l_{i}_{i}"))
     return sum((z * z for z in solved), F.lit(0.0))
 
