@@ -16,9 +16,6 @@ from tidyfeed.llm.source_mix import CORPUS_WEIGHTS, corpus_levels, mixed_sources
 from tidyfeed.llm.staging import read_table, staged
 from tidyfeed.llm.toxicity import trained_toxicity, without_toxic
 
-#: The mix gives up a fifth of the tokens to come near its target weights.
-MIX_SHARE = 0.8
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without_toxic(docs, trained_toxicity(spark, sf_dir))
@@ -37,7 +34,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixed_sources(docs, corpus_levels(), CORPUS_WEIGHTS, share=MIX_SHARE, epoch=None)
+    """Documents nearer to the target weights; a corpus that has them loses nothing."""
+    return mixed_sources(docs, corpus_levels(), CORPUS_WEIGHTS, share=None, epoch=None)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,15 @@ def test_epochs_repeat_a_source_and_nothing_else(spark):
     assert Counter(r.epoch for r in mix.where("lang = 'en'").collect()) == {0: 100, 1: 100, 2: 50}
 
 
+def test_a_mix_gives_up_only_what_is_above_the_target_weights(spark):
+    weights = {"lang": {"en": 3.0}}
+    balanced = {("en", "a"): 150, ("en", "b"): 150, ("de", "a"): 100}
+    assert taken(mixed_sources(corpus(spark, balanced), levels(), weights, share=None)) == balanced
+    uneven = corpus(spark, balanced | {("de", "a"): 300})
+    # 600 documents in all: of the German ones, 150 are above their quarter.
+    assert taken(mixed_sources(uneven, levels(), weights, share=None)) == balanced | {("de", "a"): 150}
+
+
 def test_the_same_seed_gives_the_same_documents(spark):
     documents = corpus(spark, {("en", "a"): 300})
     first, again, other = (

@@ -21,6 +21,8 @@ ROWS_PER_BUCKET = 20_000
 BYTES_PER_TOKEN = 4
 #: Texts from this many characters on are articles, shorter ones are notes.
 ARTICLE_CHARS = 2_000
+#: So many epochs that no leaf runs out.
+ENDLESS = 1e9
 DOMAIN_WEIGHTS = {"articles": 3.0, "notes": 1.0}
 LANGUAGE_WEIGHTS = {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 2.0}
 
@@ -39,7 +41,7 @@ def weight_of(value: Column, weights: Mapping[str, float]) -> Column:
     return F.coalesce(*(F.when(value == name, F.lit(float(w))) for name, w in weights.items()), F.lit(1.0))
 
 
-def dealt_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[str, float]], total: float, max_epochs: int) -> DataFrame:
+def dealt_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[str, float]], total: float, max_epochs: float) -> DataFrame:
     """``leaves`` (the levels and tokens) with budget, the tokens that each leaf is to give.
 
     ``total`` is no more than all leaves can give. At every level a child is full if its parent's
@@ -66,6 +68,14 @@ def dealt_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Ma
     return dealt
 
 
+def balanced_share(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[str, float]], total: int) -> float:
+    """The share of all ``total`` tokens that is not above its leaf's target weight; 1 if all leaves have theirs."""
+    if not total:
+        return 1.0
+    wanted = dealt_budgets(leaves, levels, weights, total, ENDLESS)
+    return wanted.agg(F.sum(F.least("tokens", "budget"))).first()[0] / total
+
+
 def last_places(rows: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     """``leaves`` with last, the highest draw that still fits into the leaf's last epoch; null if none does.
 
@@ -100,7 +110,7 @@ def mixed_sources(
     documents: DataFrame,
     levels: Mapping[str, Column],
     weights: Mapping[str, Mapping[str, float]],
-    share: float = 1.0,
+    share: float | None = 1.0,
     max_epochs: int = 1,
     seed: int = 0,
     epoch: str | None = "epoch",
@@ -110,6 +120,7 @@ def mixed_sources(
     ``levels`` names the tree's levels from the root down and how to read them from a document;
     ``weights`` holds the weights of a level's branches (1 where none is given; above 0). The
     budget is ``share`` of all tokens, and no document is taken more than ``max_epochs`` times.
+    Without a share, only as many tokens are given up as leaves hold above their target weights.
     The column ``epoch`` counts from 0 and replaces one of that name; None leaves it out. A null level
     is a branch of its own, repeated rows are taken together, texts without tokens cost nothing,
     and an empty table gives no rows.
@@ -122,8 +133,11 @@ def mixed_sources(
         "mix",
     )
     leaves = staged(rows.groupBy("leaf", *names).agg(F.sum("tokens").alias("tokens")), "mix")
-    total = min(share, max_epochs) * (leaves.agg(F.sum("tokens")).first()[0] or 0)
-    budgets = dealt_budgets(leaves, names, [weights.get(level, {}) for level in levels], total, max_epochs)
+    stock = leaves.agg(F.sum("tokens")).first()[0] or 0
+    named = [weights.get(level, {}) for level in levels]
+    if share is None:
+        share = balanced_share(leaves, names, named, stock)
+    budgets = dealt_budgets(leaves, names, named, min(share, max_epochs) * stock, max_epochs)
     # The small term keeps a budget that equals whole epochs from falling just short of them.
     epochs = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1).cast("int")
     planned = budgets.withColumn("epochs", epochs).withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens"))
