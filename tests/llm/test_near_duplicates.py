@@ -57,5 +57,12 @@ def test_one_row_of_each_group_stays_with_its_own_columns(as_documents):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 9, 10, 11]
 
 
+def test_different_texts_without_an_id_of_their_own_stay(as_documents):
+    words = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    texts = [(None, words[0]), (None, words[1]), (None, words[1]), (5, words[2]), (5, words[3]), (6, words[3]), (4, words[0])]
+    kept = [(r.doc_id, r.text) for r in without_near_duplicates(as_documents(texts)).collect()]
+    assert sorted(kept, key=lambda row: row[1]) == [(4, words[0]), (None, words[1]), (5, words[2]), (5, words[3])]
+
+
 def test_empty_tables_have_no_groups(as_documents):
     assert near_duplicate_groups(as_documents(["x"]).limit(0)).count() == 0

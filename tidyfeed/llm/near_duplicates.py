@@ -237,13 +237,27 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, the one with the smallest doc_id.
 
-    Texts without words all stay. Rows that repeat a doc_id are reduced to one.
+    Texts without words all stay, and so do different texts that share a doc_id or have none.
     """
+    ids = documents.groupBy("doc_id").count()
+    if not ids.where("count > 1 or doc_id is null").isEmpty():
+        return without_near_duplicate_rows(documents, width, percent)
     groups = near_duplicate_groups(documents, width, percent)
-    dropped = staged(groups.where("doc_id != component_id").select("doc_id").distinct(), "dropped")
-    kept = documents.join(small_side(dropped), "doc_id", "left_anti").select(*documents.columns)
-    repeated = groups.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    dropped = staged(groups.where("doc_id != component_id").select("doc_id"), "dropped")
+    return documents.join(small_side(dropped), "doc_id", "left_anti").select(*documents.columns)
+
+
+def without_near_duplicate_rows(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The same for a table whose doc_ids do not tell its rows apart: rows are numbered, and the numbers stand for them."""
+    packed = F.struct(*documents.columns).alias("document")
+    rows = staged(documents.select(F.monotonically_increasing_id().alias("doc_id"), "text", packed), "rows")
+    groups = staged(near_duplicate_groups(rows, width, percent), "groups")
+    own = rows.select("doc_id", F.col("document.doc_id").alias("own"))
+    rank = F.struct(F.isnull("own"), "own", "doc_id")
+    first = groups.join(own, "doc_id").groupBy("component_id").agg(F.min_by("doc_id", rank).alias("first"), F.count("*").alias("rows"))
+    repeated = small_side(staged(first.where("rows > 1").drop("rows"), "groups"))
+    dropped = staged(groups.join(repeated, "component_id").where("doc_id != first").select("doc_id"), "dropped")
+    return rows.join(small_side(dropped), "doc_id", "left_anti").select("document.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
