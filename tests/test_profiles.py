@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 import row_model as M
 from tidyfeed.functions.text import normalize_validate_first
 from tidyfeed.operators.annotate import (
+    accepted_rows,
     annotate_validate_first,
     dedup_first_survivors,
     dedup_first_verdicts,
+    first_valid_rows,
+    validate_first_rules,
 )
 from tidyfeed.operators.metrics import funnel_metrics
 from tidyfeed.plans import dedup_first, validate_first
@@ -84,11 +87,10 @@ def test_empty_input_gives_zero_counters(spark, small_dir):
     assert all(v == 0 for v in row)
 
 
-def test_salted_heavy_texts_give_the_same_annotation(spark, odd_dir):
-    from tidyfeed.operators.keyed import SkewPolicy
-
-    feed = read_feed(spark, odd_dir)
-    cols = ["seq", "duplicate", "winner_seq", "accepted"]
-    plain = annotate_validate_first(feed).select(*cols).collect()
-    spread = annotate_validate_first(feed, policy=SkewPolicy(rows_per_bucket=5, sample_fraction=1.0)).select(*cols)
-    assert sorted(spread.collect()) == sorted(plain)
+def test_accepted_rows_need_no_join(spark, feed_dir):
+    """The single aggregate gives the rows that the full annotation accepts, from one scan."""
+    feed = read_feed(spark, feed_dir)
+    alone = accepted_rows(first_valid_rows(validate_first_rules(feed)))
+    plan = alone._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert sorted(alone.collect(), key=str) == sorted(accepted_rows(annotate_validate_first(feed)).collect(), key=str)

@@ -40,12 +40,10 @@ def test_seen_before_screen_has_no_misses(spark, odd_dir):
     assert sum(screened[s] for s in fresh) <= 0.01 * len(fresh)
 
 
-def test_seen_before_screen_spreads_a_hot_text(spark):
-    from tidyfeed.operators.keyed import SkewPolicy
-
+def test_seen_before_screen_with_a_hot_text(spark):
     rows = spark.range(0, 500).select(
         F.col("id").alias("seq"), F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("t")
     )
-    got = dict(seen_before_screen(rows, F.col("t"), policy=SkewPolicy(rows_per_bucket=20)).collect())
+    got = dict(seen_before_screen(rows, F.col("t")).collect())
     assert got[0] is False and got[3] is True and got[1] is False
     assert sum(got.values()) == 166

@@ -31,7 +31,7 @@ from tidyfeed.functions.rules import (
     valid_rating,
 )
 from tidyfeed.functions.text import normalize_dedup_first, normalize_validate_first
-from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, group_min_per_row, hot_keys
+from tidyfeed.operators.keyed import first_per_key
 
 # Reasons, in the order they are listed on a rejected row.
 REASONS = ("duplicate", "invalid_rating", "invalid_length", "non_english")
@@ -45,11 +45,14 @@ def _order_key(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
 
 
-def validate_first_rules(rows: DataFrame, text: str = "text", rating: str = "rating") -> DataFrame:
+def validate_first_rules(
+    rows: DataFrame, text: str = "text", rating: str = "rating", language_ok: Column | None = None
+) -> DataFrame:
     """Add the per-row rule columns of the validate-first profile.
 
     text_normalized, text_length, had_pii, valid_rating, valid_length and
-    english; none of them is ever null.
+    english; none of them is ever null. ``language_ok`` replaces the keyword
+    rule for English by a boolean column of ``rows`` (null counts as false).
     """
     normalized = rows.select("*", normalize_validate_first(F.col(text)).alias("text_normalized"))
     return normalized.select(
@@ -58,58 +61,51 @@ def validate_first_rules(rows: DataFrame, text: str = "text", rating: str = "rat
         falsy_null(contains_pii(F.col(text), UNICODE)).alias("had_pii"),
         falsy_null(valid_rating(F.col(rating))).alias("valid_rating"),
         valid_length(F.length("text_normalized")).alias("valid_length"),
-        falsy_null(english_by_token(F.col("text_normalized"))).alias("english"),
+        falsy_null(english_by_token(F.col("text_normalized")) if language_ok is None else language_ok).alias("english"),
     )
 
 
-def annotate_validate_first(
-    rows: DataFrame,
-    order: Sequence[str] = ("seq",),
-    prior_texts: DataFrame | None = None,
-    policy: SkewPolicy = DEFAULT_SKEW,
-    language_ok: Column | None = None,
+def passes_rules() -> Column:
+    """Whether a row passes the rating, length and English rules."""
+    return F.col("valid_rating") & F.col("valid_length") & F.col("english")
+
+
+def _scored(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("quality_score", quality_score("text_normalized", "text_length", "had_pii", "rating"))
+
+
+def first_valid(ruled: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """text_normalized and ``first``, the position of its first row that passes all rules (null if none does)."""
+    return first_per_key(ruled, "text_normalized", F.when(passes_rules(), _order_key(order)))
+
+
+def first_valid_rows(
+    ruled: DataFrame, order: Sequence[str] = ("seq",), payload: Sequence[str] = ("id", "source")
 ) -> DataFrame:
-    """Annotate every row under the validate-first rules.
+    """The accepted rows alone: of each text, the first row that passes all rules.
 
-    order: columns giving feed order; the last one must be unique and is the
-        one reported as ``winner_seq``.
-    prior_texts: optional one-column frame ``text_normalized`` of texts
-        accepted by earlier runs; their rows are all duplicates.
-    language_ok: optional replacement for the keyword English rule, a boolean
-        column over the rule columns (null counts as false).
-
-    Adds text_normalized, text_length, had_pii, valid_rating, valid_length,
-    english, duplicate, winner_seq, reject_reasons, accepted and
-    quality_score. The rules run once; the rows are shuffled once, on the
-    normalized text salted for heavy texts, and the per-text winner is merged
-    from small partial results (see ``group_min_per_row``).
+    One aggregate over ``ruled`` (see ``validate_first_rules``) that reads its input once. Gives
+    the order columns, ``payload``, rating and the columns that ``accepted_rows`` needs.
     """
-    order = list(order)
-    ruled = validate_first_rules(rows)
-    if language_ok is not None:
-        ruled = ruled.withColumn("english", falsy_null(language_ok))
-    ok = F.col("valid_rating") & F.col("valid_length") & F.col("english")
-    order_key = _order_key(order)
-
-    hot = hot_keys(rows, normalize_validate_first(F.col("text")), policy, name="text_normalized")
-    prior = None
-    if prior_texts is not None:
-        prior = prior_texts.select("text_normalized", F.lit(True).alias("_prior")).distinct()
-    joined = group_min_per_row(
-        ruled, "text_normalized", F.when(ok, order_key), spread_by=order[-1], hot=hot, per_key_extra=prior
+    kept = [*order, *payload, "rating", "had_pii"]
+    winners = first_per_key(ruled, "text_normalized", F.when(passes_rules(), F.struct(*kept))).where("first is not null")
+    rows = winners.select(
+        "text_normalized", F.length("text_normalized").cast("int").alias("text_length"), "first.*", F.lit(True).alias("accepted")
     )
-    winner = F.col("_group_min")
-    winner_last = winner if len(order) == 1 else winner.getField(order[-1])
-    prior_flag = falsy_null(F.col("_prior")) if prior is not None else F.lit(False)
-    duplicate = prior_flag | falsy_null(order_key > winner)
-    annotated = joined.select(
+    return _scored(rows)
+
+
+def judged(ruled: DataFrame, firsts: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Every row of ``ruled`` with its verdict, given the ``firsts`` of the texts (see ``first_valid``).
+
+    Adds duplicate, winner_seq, accepted, reject_reasons and quality_score.
+    """
+    order_key, winner = _order_key(order), F.col("first")
+    annotated = ruled.join(firsts.where("first is not null"), "text_normalized", "left").select(
         *ruled.columns,
-        duplicate.alias("duplicate"),
-        F.when(prior_flag, F.lit(None)).otherwise(winner_last).cast("bigint").alias("winner_seq"),
-        # The accepted row of a text is its winner. Stating it through the
-        # joined winner keeps filters on it above the join, so the rules are
-        # evaluated once and the salted shuffle is shared by both join sides.
-        (~prior_flag & falsy_null(order_key == winner)).alias("accepted"),
+        falsy_null(order_key > winner).alias("duplicate"),
+        (winner if len(order) == 1 else winner.getField(order[-1])).cast("bigint").alias("winner_seq"),
+        falsy_null(order_key == winner).alias("accepted"),
     )
     reasons = F.array_compact(
         F.array(
@@ -119,15 +115,27 @@ def annotate_validate_first(
             F.when(~F.col("english"), F.lit(REASONS[3])),
         )
     )
-    return annotated.select(
-        "*",
-        reasons.alias("reject_reasons"),
-        quality_score("text_normalized", "text_length", "had_pii", "rating").alias("quality_score"),
-    )
+    return _scored(annotated.withColumn("reject_reasons", reasons))
 
 
-def accepted_rows(annotated: DataFrame, version: str = DATASET_VERSION, seq: str = "seq") -> DataFrame:
-    """Training projection of accepted rows: normalized text replaces the raw one."""
+def annotate_validate_first(rows: DataFrame, order: Sequence[str] = ("seq",), language_ok: Column | None = None) -> DataFrame:
+    """Annotate every row under the validate-first rules.
+
+    order: columns giving feed order; the last one must be unique and is the
+        one reported as ``winner_seq``.
+    language_ok: see ``validate_first_rules``.
+
+    Adds the columns of ``validate_first_rules`` and of ``judged``. Where only accepted rows are
+    wanted, ``first_valid_rows`` is cheaper, since it needs no join.
+    """
+    ruled = validate_first_rules(rows, language_ok=language_ok)
+    return judged(ruled, first_valid(ruled, order), order)
+
+
+def accepted_rows(
+    annotated: DataFrame, version: str = DATASET_VERSION, seq: str = "seq", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Training projection of accepted rows: normalized text replaces the raw one; ``keep`` adds columns."""
     return annotated.filter(F.col("accepted")).select(
         F.col(seq),
         "id",
@@ -137,9 +145,15 @@ def accepted_rows(annotated: DataFrame, version: str = DATASET_VERSION, seq: str
         "text_length",
         "quality_score",
         F.lit(version).alias("dataset_version"),
+        *keep,
     )
 
 
+def leaking_rows(accepted: DataFrame) -> DataFrame:
+    """Accepted rows whose text still holds an e-mail address or phone number: leaks to fix before an export."""
+    return accepted.filter(falsy_null(contains_pii(F.col("text"), UNICODE)))
+
+
 def rejected_rows(annotated: DataFrame, raw_columns: Sequence[str]) -> DataFrame:
     """Rejected rows as received, with every reason they failed."""
     return annotated.filter(~F.col("accepted")).select(*raw_columns, "reject_reasons")

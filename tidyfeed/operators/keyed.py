@@ -1,108 +1,52 @@
-"""Per-key results handed back to every row, without sending a heavy key to one task.
+"""The first row of each key, within one table and across runs.
 
-Deduplication computes one result per normalized text (the winning row) and
-must hand it back to every row of that text. A canned text can hold a third of
-all rows, so routing all rows of a key to one reducer is not an option.
+Deduplication needs the earliest row of every text. That is a minimum per key, which Spark
+combines inside each task before the shuffle, so a canned text that fills a third of the feed
+costs one small row per task. Reports that show every row join these narrow firsts back; Spark
+splits the partitions of a heavy key while it runs (adaptive skew joins).
 
-``group_min_per_row`` does it with one shuffle of the rows:
-
-1. Heavy keys are found on a small sample of the input (``hot_keys``): a key
-   whose estimated row count exceeds ``rows_per_bucket`` gets
-   ``ceil(estimate / rows_per_bucket)`` buckets, at most ``max_buckets``. At
-   most ``max_hot_keys`` keys are kept, so the broadcast list has a fixed
-   bound whatever the data size. A key the sample misses only loses the
-   spreading, never correctness.
-2. Each row gets a salt: 0 for ordinary keys, a hash of a spreading column
-   modulo the key's bucket count for heavy ones. The rows are shuffled once,
-   on (key, salt).
-3. The per-(key, salt) minimum is computed on that partitioning without a new
-   shuffle, merged per key (a shuffle of one small row per key and salt), and
-   repeated once per bucket of the key.
-4. A join on (key, salt) hands the result back. The rows are already
-   partitioned on the join keys, so only the small per-key side moves.
-
-Salting changes where rows are processed, never which rows match.
+Daily and streaming runs remember the firsts of earlier runs in Spark's state store. A run looks
+up only the keys that it holds itself.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-@dataclass(frozen=True)
-class SkewPolicy:
-    """How heavy keys are found and spread.
-
-    rows_per_bucket: a key with more rows than this is spread over
-        ``ceil(rows / rows_per_bucket)`` buckets, at most ``max_buckets``.
-    max_hot_keys: bound on the broadcast list of heavy keys.
-    sample_fraction: share of rows looked at to find heavy keys.
-    """
-
-    rows_per_bucket: int = 1_000_000
-    max_buckets: int = 1024
-    max_hot_keys: int = 1000
-    sample_fraction: float = 0.01
-
+def first_per_key(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """``key`` and ``first``, the least non-null ``value`` among its rows."""
+    return rows.groupBy(key).agg(F.min(value).alias("first"))
 
-DEFAULT_SKEW = SkewPolicy()
 
-BUCKETS = "_tf_buckets"
-SALT = "_tf_salt"
-
-
-def hot_keys(rows: DataFrame, key: Column, policy: SkewPolicy = DEFAULT_SKEW, name: str = "key") -> DataFrame:
-    """Heavy keys and their bucket counts, estimated on a sample; at most ``max_hot_keys`` rows."""
-    fraction = policy.sample_fraction
-    sampled = rows.sample(fraction=fraction, seed=17) if fraction < 1 else rows
-    estimate = F.count(F.lit(1)) / F.lit(fraction)
-    counted = sampled.select(key.alias(name)).groupBy(name).agg(estimate.alias("_est"))
-    buckets = F.least(F.lit(policy.max_buckets), F.ceil(F.col("_est") / F.lit(policy.rows_per_bucket))).cast("int")
-    return (
-        counted.filter(F.col("_est") > policy.rows_per_bucket)
-        .orderBy(F.col("_est").desc())
-        .limit(policy.max_hot_keys)
-        .select(name, buckets.alias(BUCKETS))
-    )
-
-
-def salt_rows(rows: DataFrame, key: str, hot: DataFrame, spread_by: str) -> DataFrame:
-    """``rows`` plus ``_tf_salt``, shuffled once on (key, salt)."""
-    with_buckets = rows.join(F.broadcast(hot), on=key, how="left")
-    salt = (
-        F.when(F.col(BUCKETS).isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(F.col(spread_by)), F.col(BUCKETS)).cast("int"))
-    )
-    return with_buckets.select(*rows.columns, salt.alias(SALT)).repartition(F.col(key), F.col(SALT))
+def with_first(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """``rows`` with ``first``, the least non-null ``value`` of the row's key; null for a null key."""
+    firsts = first_per_key(rows, key, value).where("first is not null")
+    return rows.join(firsts, key, "left")
 
 
-def group_min_per_row(
-    rows: DataFrame,
-    key: str,
-    value: Column,
-    spread_by: str,
-    hot: DataFrame,
-    per_key_extra: DataFrame | None = None,
-) -> DataFrame:
-    """Every row of ``rows`` with ``_group_min`` and ``_group_rows`` of its key.
+def remembered(firsts: DataFrame, key: str, state_dir: str) -> DataFrame:
+    """``firsts`` (``key``, ``first``) of one run, lowered to the least value that any run has given.
 
-    ``_group_min`` is the minimum non-null ``value`` over the rows sharing the
-    row's ``key``; ``_group_rows`` counts them. ``key`` must never be null
-    (a null key gets nulls).
-    ``per_key_extra`` optionally adds columns per key (one row per key,
-    joined by ``key``); keys it names that have no rows are ignored.
+    The values of all runs live in the state of a streaming aggregate below ``state_dir``. Each call
+    hands it one row per key and takes back the same keys, so its cost follows the run's size and
+    not the number of keys seen so far. A minimum stays the same when a run is repeated after a
+    stop, so a repeated run gets the same answer. One run at a time may use a ``state_dir``.
     """
-    salted = salt_rows(rows, key, hot, spread_by)
-    partial = salted.groupBy(key, SALT).agg(F.min(value).alias("_m"), F.count(F.lit(1)).alias("_n"))
-    per_key = partial.groupBy(key).agg(F.min("_m").alias("_group_min"), F.sum("_n").alias("_group_rows"))
-    if per_key_extra is not None:
-        per_key = per_key.join(per_key_extra, on=key, how="left")
-    repeated = per_key.join(F.broadcast(hot), on=key, how="left").select(
-        *per_key.columns,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(BUCKETS), F.lit(1)) - 1)).alias(SALT),
+    spark = firsts.sparkSession
+    inbox, answers = f"{state_dir}/asked", f"{state_dir}/answers/{uuid.uuid4().hex}"
+    firsts.write.mode("append").parquet(inbox)
+    least = spark.readStream.schema(firsts.schema).parquet(inbox).groupBy(key).agg(F.min("first").alias("first"))
+    query = (
+        least.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, _: changed.write.mode("append").parquet(answers))
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    joined = salted.join(repeated, on=[key, SALT], how="left")
-    return joined.select(*rows.columns, *[c for c in per_key.columns if c != key])
+    query.awaitTermination()
+    # A restart after a stop answers the interrupted run's keys as well, once more and alike.
+    return spark.read.schema(firsts.schema).parquet(answers).groupBy(key).agg(F.min("first").alias("first"))

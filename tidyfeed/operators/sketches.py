@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, group_min_per_row, hot_keys
+from tidyfeed.operators.keyed import with_first
 
 # Relative standard deviation asked of HyperLogLog++; 1 % keeps every group
 # well inside a 5 % error band.
@@ -63,16 +63,8 @@ def fingerprint(value: Column | str) -> Column:
     return F.xxhash64(F.coalesce(v, F.lit("")), v.isNull())
 
 
-def seen_before_screen(
-    rows: DataFrame, key: Column, order: str = "seq", policy: SkewPolicy = DEFAULT_SKEW
-) -> DataFrame:
-    """``order`` and ``maybe_seen``: true when a lower-``order`` row has the same fingerprint.
-
-    One shuffle of (order, fingerprint) pairs, salted for heavy fingerprints
-    (a canned text), gives every row the first position of its fingerprint.
-    """
+def seen_before_screen(rows: DataFrame, key: Column, order: str = "seq") -> DataFrame:
+    """``order`` and ``maybe_seen``: true when a lower-``order`` row has the same fingerprint."""
     hashed = rows.select(F.col(order), fingerprint(key).alias("_fp"))
-    hot = hot_keys(rows, fingerprint(key), policy, name="_fp")
-    looked_up = group_min_per_row(hashed, "_fp", F.col(order), spread_by=order, hot=hot)
-    maybe_seen = F.coalesce(F.col(order) > F.col("_group_min"), F.lit(False))
-    return looked_up.select(order, maybe_seen.alias("maybe_seen"))
+    looked_up = with_first(hashed, "_fp", F.col(order))
+    return looked_up.select(order, (F.col(order) > F.col("first")).alias("maybe_seen"))

@@ -1,9 +1,8 @@
 """Curation jobs that write their outputs, and the checks that read them back.
 
-A job annotates its input once, keeps the annotated frame for the length of
-the job (memory first, spilling to disk), and derives all of its outputs from
-it, so the scan, the regex work and the deduplication shuffle run once per job
-instead of once per output.
+A job reads its input and evaluates the rules once, keeps the result for the
+length of the job (memory first, spilling to disk), and derives all of its
+outputs from it.
 """
 
 from __future__ import annotations
@@ -29,15 +28,19 @@ from tidyfeed.functions.patterns import DATASET_VERSION
 from tidyfeed.functions.times import utc_date
 from tidyfeed.operators.annotate import (
     accepted_rows,
-    annotate_validate_first,
     dedup_first_accepted,
     dedup_first_side,
     dedup_first_survivors,
     dedup_first_verdicts,
+    first_valid,
+    first_valid_rows,
+    judged,
+    leaking_rows,
     rejected_rows,
+    validate_first_rules,
 )
 from tidyfeed.operators.metrics import funnel_metrics, score_stats
-from tidyfeed.sources.sinks import read_output, write_json_object, write_output, write_parquet
+from tidyfeed.sources.sinks import read_output, write_json_object, write_jsonl, write_output, write_parquet
 from tidyfeed.sources.tables import RAW_REVIEW_COLUMNS, read_feed
 from tidyfeed.workspace import new_run_dir
 
@@ -92,33 +95,54 @@ class RunOutputs:
     accepted: str
     rejected: str
     metrics: str
+    leaks: str
     undecided: str | None = None
 
     @classmethod
     def under(cls, out_dir: str, with_undecided: bool = False) -> RunOutputs:
         root = out_dir.rstrip("/")
         return cls(
-            f"{root}/accepted", f"{root}/rejected", f"{root}/metrics",
+            f"{root}/accepted", f"{root}/rejected", f"{root}/metrics", f"{root}/leaks",
             f"{root}/undecided" if with_undecided else None,
         )
 
 
+def export_curated(
+    accepted: DataFrame, rejected: DataFrame, counters: DataFrame, outputs: RunOutputs, fmt: str, rejected_fmt: str | None = None
+) -> None:
+    """Write the outputs of a validate-first run, each in place of the previous run's.
+
+    The leak report comes first: accepted texts that still hold an e-mail address or phone
+    number, as JSON Lines. It is there, usually empty, before any accepted row is exported.
+    """
+    accepted = accepted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_jsonl(leaking_rows(accepted), outputs.leaks)
+        write_output(accepted, outputs.accepted, fmt)
+        write_output(rejected, outputs.rejected, rejected_fmt or fmt)
+        write_json_object(counters, outputs.metrics)
+    finally:
+        accepted.unpersist()
+
+
 def run_validate_first(
     feed: DataFrame, out_dir: str, version: str = DATASET_VERSION, fmt: str = "json"
 ) -> RunOutputs:
-    """Curate ``feed`` validate-first and write accepted, rejected and metrics.
+    """Curate ``feed`` validate-first and write accepted, rejected, metrics and the leak report.
 
     Accepted and rejected rows go to ``fmt`` files (JSON Lines with nulls
     kept, or Parquet); the eight counters are written as one JSON object.
     """
     outputs = RunOutputs.under(out_dir)
-    annotated = annotate_validate_first(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    ruled = validate_first_rules(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_output(accepted_rows(annotated, version), outputs.accepted, fmt)
-        write_output(rejected_rows(annotated, RAW_REVIEW_COLUMNS), outputs.rejected, fmt)
-        write_json_object(funnel_metrics(annotated), outputs.metrics)
+        annotated = judged(ruled, first_valid(ruled))
+        export_curated(
+            accepted_rows(first_valid_rows(ruled), version), rejected_rows(annotated, RAW_REVIEW_COLUMNS),
+            funnel_metrics(annotated), outputs, fmt,
+        )
     finally:
-        annotated.unpersist()
+        ruled.unpersist()
     return outputs
 
 
@@ -211,15 +235,14 @@ def scan_parquet_training_columns(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def write_accepted_by_day(feed: DataFrame, path: str, version: str = DATASET_VERSION) -> None:
-    """Accepted rows as Parquet, one ``dt=`` folder per UTC landing date."""
-    annotated = annotate_validate_first(feed)
-    accepted = annotated.filter(F.col("accepted")).select(
-        *[F.col(c) for c in ("seq", "id", "source")],
-        F.col("text_normalized").alias("text"),
-        "rating", "text_length", "quality_score",
-        F.lit(version).alias("dataset_version"),
-        utc_date("landed_at").alias("dt"),
-    )
+    """Accepted rows as Parquet, one ``dt=`` folder per UTC landing date.
+
+    Rows of a date are brought together first, so a date is written by few tasks; adaptive
+    execution splits a date that is much larger than the others.
+    """
+    winners = first_valid_rows(validate_first_rules(feed), payload=("id", "source", "landed_at"))
+    dated = winners.withColumn("dt", utc_date("landed_at"))
+    accepted = accepted_rows(dated, version, keep=("dt",)).hint("rebalance", "dt")
     write_parquet(accepted, path, partition_by=["dt"])
 
 

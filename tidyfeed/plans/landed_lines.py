@@ -9,18 +9,22 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidyfeed.functions.patterns import DATASET_VERSION
 from tidyfeed.operators.annotate import (
     accepted_rows,
-    annotate_validate_first,
     dedup_first_accepted,
     dedup_first_survivors,
     dedup_first_verdicts,
+    first_valid,
+    first_valid_rows,
+    judged,
+    validate_first_rules,
 )
-from tidyfeed.operators.keyed import DEFAULT_SKEW, SkewPolicy, group_min_per_row, hot_keys
+from tidyfeed.operators.keyed import first_per_key
 from tidyfeed.operators.metrics import funnel_metrics
-from tidyfeed.plans.jobs import RunOutputs, run_dedup_first
+from tidyfeed.plans.jobs import ACCEPTED_SCHEMA, RunOutputs, export_curated, run_dedup_first
 from tidyfeed.sources.jsonl import (
     REVIEW_FIELDS,
     decode_lines,
@@ -29,8 +33,9 @@ from tidyfeed.sources.jsonl import (
     quarantine,
     typed_objects,
 )
-from tidyfeed.sources.sinks import write_json_object, write_jsonl, write_parquet
+from tidyfeed.sources.sinks import write_parquet
 from tidyfeed.sources.tables import read_lines
+from tidyfeed.workspace import new_run_dir
 
 FILE_ORDER = ("file_name", "line_no", "line_id")
 
@@ -117,22 +122,18 @@ def jsonl_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def jsonl_file_audit(spark: SparkSession, data_dir: str, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def jsonl_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: lines, objects, blank, quarantined, repeats and line-number range.
 
     A repeat is a non-blank line whose exact text already occurs earlier in
-    file order anywhere. Every line learns the first position of its text in
-    one shuffle, salted for heavily repeated texts.
+    file order anywhere.
     """
-    decoded = decoded_lines(spark, data_dir)
+    lines = read_lines(spark, data_dir)
     position = F.struct(*[F.col(c) for c in FILE_ORDER])
-    hot = hot_keys(decoded, F.col("line"), policy, name="line")
-    looked_up = group_min_per_row(
-        decoded.select("line", "decoded", *FILE_ORDER), "line",
-        F.when(~is_blank("line"), position), spread_by="line_id", hot=hot,
-    )
+    firsts = first_per_key(lines, "line", F.when(~is_blank("line"), position)).where("first is not null")
+    looked_up = decode_lines(lines).join(firsts, "line", "left")
     kind = F.col("decoded.kind")
-    repeat = ~is_blank("line") & F.coalesce(position > F.col("_group_min"), F.lit(False))
+    repeat = F.coalesce(position > F.col("first"), F.lit(False))
     return looked_up.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(kind == "object").alias("objects"),
@@ -161,27 +162,25 @@ def require_objects(decoded: DataFrame) -> None:
         raise MalformedLineError(f"{b['file_name']} line {b['line_no']} is not one JSON object ({b['reason']})")
 
 
-def annotated_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate-first annotation of strictly typed records, in file order.
+def curate_validate_first_jsonl(spark: SparkSession, data_dir: str, version: str = DATASET_VERSION) -> DataFrame:
+    """Accepted rows of validate-first curation run straight from the landed lines.
 
-    Fails before any output when a line is not one JSON object.
+    The strict run comes first. If a line is not one JSON object, it fails without output; the
+    run is then repeated over the lines that are, as after a repaired upload.
     """
-    return annotated_lines(read_lines(spark, data_dir))
-
+    lines = read_lines(spark, data_dir)
+    out_dir = new_run_dir(spark, "curated_lines")
+    try:
+        outputs = run_validate_first_lines(lines, out_dir, version)
+    except MalformedLineError:
+        outputs = run_validate_first_lines(object_lines(lines), out_dir, version)
+    schema = StructType([StructField("line_id", LongType()), *ACCEPTED_SCHEMA.fields[1:]])
+    return spark.read.schema(schema).json(outputs.accepted)
 
-def annotated_lines(lines: DataFrame) -> DataFrame:
-    """``annotated_landed_lines`` for any lines with line_id, file_name, line_no and line."""
-    decoded = decode_lines(lines)
-    require_objects(decoded)
-    records = decoded.select(
-        *FILE_ORDER, "line", *[F.col("decoded").getField(f).alias(f) for f in REVIEW_FIELDS]
-    )
-    return annotate_validate_first(records, order=FILE_ORDER)
 
-
-def curate_validate_first_jsonl(spark: SparkSession, data_dir: str, version: str = DATASET_VERSION) -> DataFrame:
-    """Accepted rows of validate-first curation read straight from landed lines."""
-    return accepted_rows(annotated_landed_lines(spark, data_dir), version, seq="line_id")
+def object_lines(lines: DataFrame) -> DataFrame:
+    """The ``lines`` that are one JSON object each."""
+    return decode_lines(lines).filter(F.col("decoded.kind") == "object").drop("decoded")
 
 
 def dedup_first_landed_verdicts(spark: SparkSession, data_dir: str, version: str = DATASET_VERSION) -> DataFrame:
@@ -232,17 +231,23 @@ def run_validate_first_lines(lines: DataFrame, out_dir: str, version: str = DATA
     """Validate-first curation of ``lines`` into ``out_dir``, failing before any write on a bad line.
 
     Writes accepted rows as JSON Lines with nulls kept, rejected records as
-    JSON Lines (see ``rejected_records``) and the eight counters as one JSON
-    object, each replacing the previous run's output.
+    JSON Lines (see ``rejected_records``), the eight counters as one JSON
+    object and the leak report, each replacing the previous run's output.
     """
     outputs = RunOutputs.under(out_dir)
-    annotated = annotated_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_jsonl(accepted_rows(annotated, version, seq="line_id"), outputs.accepted)
-        rejected_records(annotated).write.mode("overwrite").text(outputs.rejected)
-        write_json_object(funnel_metrics(annotated), outputs.metrics)
+        require_objects(decoded)
+        ruled = validate_first_rules(
+            decoded.select(*FILE_ORDER, "line", *[F.col("decoded").getField(f).alias(f) for f in REVIEW_FIELDS])
+        )
+        annotated = judged(ruled, first_valid(ruled, FILE_ORDER), FILE_ORDER)
+        export_curated(
+            accepted_rows(first_valid_rows(ruled, FILE_ORDER), version, seq="line_id"), rejected_records(annotated),
+            funnel_metrics(annotated), outputs, "json", rejected_fmt="text",
+        )
     finally:
-        annotated.unpersist()
+        decoded.unpersist()
     return outputs
 
 

@@ -9,7 +9,7 @@ from tidyfeed.functions.patterns import ASCII, DATASET_VERSION
 from tidyfeed.functions.rules import english_by_boundary
 from tidyfeed.functions.text import normalize_dedup_first
 from tidyfeed.operators import labels as L
-from tidyfeed.operators.annotate import accepted_rows, annotate_validate_first, validate_first_rules
+from tidyfeed.operators.annotate import accepted_rows, first_valid_rows, validate_first_rules
 from tidyfeed.operators.language_model import (
     load_model,
     save_model,
@@ -73,8 +73,8 @@ def curate_with_learned_language(
     """Validate-first accepted rows where the learned tag 'en' replaces the keyword rule."""
     model, _ = trained_language_model(spark, data_dir, model_dir)
     tagged = tag_languages(model, read_feed(spark, data_dir), out="learned_lang")
-    annotated = annotate_validate_first(tagged, language_ok=F.col("learned_lang") == "en")
-    return accepted_rows(annotated, version)
+    ruled = validate_first_rules(tagged, language_ok=F.col("learned_lang") == "en")
+    return accepted_rows(first_valid_rows(ruled), version)
 
 
 # DuckDB statements stating what the label queries return, over a view named

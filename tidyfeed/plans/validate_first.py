@@ -1,8 +1,9 @@
 """Queries of the validate-first profile over the typed review feed.
 
-Every query here starts from ``annotate_validate_first`` over the whole feed,
-so all of them agree on which row of a text is accepted: the lowest-``seq``
-row that passes the rating, length and English rules.
+All queries agree on which row of a text is accepted: the lowest-``seq`` row
+that passes the rating, length and English rules. Those that return accepted
+rows take them from one aggregate (``first_valid_rows``); those that report on
+every row start from ``annotate_validate_first``.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyfeed.functions.patterns import ASCII, DATASET_VERSION, UNICODE
-from tidyfeed.functions.rules import contains_pii, english_by_boundary, falsy_null
+from tidyfeed.functions.patterns import ASCII, DATASET_VERSION
+from tidyfeed.functions.rules import english_by_boundary, falsy_null
 from tidyfeed.functions.times import utc_date
 from tidyfeed.operators.annotate import (
     REASONS,
@@ -19,6 +20,9 @@ from tidyfeed.operators.annotate import (
     annotate_validate_first,
     dedup_first_survivors,
     dedup_first_verdicts,
+    first_valid_rows,
+    leaking_rows,
+    passes_rules,
     rejected_rows,
     validate_first_rules,
 )
@@ -44,7 +48,7 @@ def annotated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_validate_first(spark: SparkSession, data_dir: str, version: str = DATASET_VERSION) -> DataFrame:
     """Accepted training rows: the first valid row per normalized text, scored."""
-    return accepted_rows(annotated_feed(spark, data_dir), version)
+    return accepted_rows(first_valid_rows(validate_first_rules(read_feed(spark, data_dir))), version)
 
 
 def rejected_validate_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +129,9 @@ def accepted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_duplicate_texts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most repeated normalized texts with the seq of their accepted row."""
-    per_text = annotated_feed(spark, data_dir).groupBy("text_normalized").agg(
+    per_text = validate_first_rules(read_feed(spark, data_dir)).groupBy("text_normalized").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.min(F.when(F.col("accepted"), F.col("seq"))).alias("accepted_seq"),
+        F.min(F.when(passes_rules(), F.col("seq"))).alias("accepted_seq"),
     )
     top = per_text.orderBy(F.col("rows").desc(), F.col("text_normalized").asc()).limit(n)
     return top.select(
@@ -176,8 +180,7 @@ def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted texts that still contain an e-mail address or phone number."""
-    accepted = curate_validate_first(spark, data_dir)
-    return accepted.filter(falsy_null(contains_pii(F.col("text"), UNICODE))).select("seq", "text")
+    return leaking_rows(curate_validate_first(spark, data_dir)).select("seq", "text")
 
 
 def language_rule_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,8 @@ def write_output(frame: DataFrame, path: str, fmt: str) -> None:
         write_jsonl(frame, path)
     elif fmt == "parquet":
         write_parquet(frame, path)
+    elif fmt == "text":
+        frame.write.mode("overwrite").text(path)
     else:
         raise ValueError(f"unknown output format {fmt!r}")
 

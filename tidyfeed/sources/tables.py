@@ -14,6 +14,9 @@ RAW_REVIEW_COLUMNS = ("seq", "id", "source", "text", "created_at", "rating")
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line")
 LABEL_COLUMNS = ("seq", "lang", "annotator", "labeled_at")
 
+# Inputs of at most so many splits are spread over all cores.
+SMALL_SCAN = 8
+
 
 FEED_SCHEMA = StructType(
     [
@@ -33,14 +36,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrived in fewer splits.
+    """Spread a scan of a few splits over all cores.
 
     A small Parquet file with one row group is read by a single task, which
-    would then evaluate every regex alone. Large inputs already arrive in
-    many splits and pass through unchanged, without an extra shuffle.
+    would then evaluate every regex alone. At most SMALL_SCAN splits, about
+    1 GB by Spark's default split size, are moved; larger inputs pass through.
     """
     parallelism = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= parallelism:
+    if frame.rdd.getNumPartitions() >= min(parallelism, SMALL_SCAN + 1):
         return frame
     return frame.repartition(parallelism)
 
