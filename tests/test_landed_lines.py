@@ -6,6 +6,7 @@ import pytest
 
 from tidyfeed.plans import landed_lines
 from tidyfeed.sources.jsonl import decode_line, read_jsonl
+from tidyfeed.sources.tables import read_lines
 
 # Made-up landed lines for the test, covering each kind of defect.
 CASES = [
@@ -88,9 +89,15 @@ def test_each_line_is_decoded_once(spark, small_dir):
         assert plan.count("ArrowEvalPython") == 1
 
 
-def test_strict_run_fails_on_a_bad_line(spark, small_dir):
+def test_strict_run_fails_without_output_and_succeeds_over_clean_lines(spark, small_dir, tmp_path):
+    lines = read_lines(spark, small_dir)
     with pytest.raises(landed_lines.MalformedLineError):
-        landed_lines.curate_validate_first_jsonl(spark, small_dir)
+        landed_lines.run_validate_first_lines(lines, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    written = landed_lines.run_validate_first_lines(landed_lines.object_lines(lines), str(tmp_path / "out"))
+    rows = landed_lines.curate_validate_first_jsonl(spark, small_dir)
+    assert rows.columns[0] == "line_id" and rows.count() > 0
+    assert sorted(r.line_id for r in rows.collect()) == sorted(r.line_id for r in spark.read.json(written.accepted).collect())
 
 
 def test_file_audit_adds_up(spark, small_dir):

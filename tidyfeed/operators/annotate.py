@@ -70,7 +70,8 @@ def passes_rules() -> Column:
     return F.col("valid_rating") & F.col("valid_length") & F.col("english")
 
 
-def _scored(rows: DataFrame) -> DataFrame:
+def with_quality_score(rows: DataFrame) -> DataFrame:
+    """Add quality_score to rows that have the columns of ``validate_first_rules``."""
     return rows.withColumn("quality_score", quality_score("text_normalized", "text_length", "had_pii", "rating"))
 
 
@@ -92,7 +93,7 @@ def first_valid_rows(
     rows = winners.select(
         "text_normalized", F.length("text_normalized").cast("int").alias("text_length"), "first.*", F.lit(True).alias("accepted")
     )
-    return _scored(rows)
+    return with_quality_score(rows)
 
 
 def judged(ruled: DataFrame, firsts: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
@@ -115,7 +116,7 @@ def judged(ruled: DataFrame, firsts: DataFrame, order: Sequence[str] = ("seq",))
             F.when(~F.col("english"), F.lit(REASONS[3])),
         )
     )
-    return _scored(annotated.withColumn("reject_reasons", reasons))
+    return with_quality_score(annotated.withColumn("reject_reasons", reasons))
 
 
 def annotate_validate_first(rows: DataFrame, order: Sequence[str] = ("seq",), language_ok: Column | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tidyfeed.functions.text import normalize_dedup_first
 from tidyfeed.operators import labels as L
 from tidyfeed.operators.annotate import accepted_rows, first_valid_rows, validate_first_rules
 from tidyfeed.operators.language_model import (
+    HOLDOUT_MODULUS,
     load_model,
     save_model,
     tag_languages,
@@ -77,6 +79,38 @@ def curate_with_learned_language(
     return accepted_rows(first_valid_rows(ruled), version)
 
 
+BOTH_ROUNDS = ("lang_labels", "lang_labels_extra")
+
+
+def fully_trained_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """An identifier learned from both labelling rounds except for the held-out rows, and all gold tags."""
+    gold = L.gold_language(read_labels(spark, data_dir, BOTH_ROUNDS)).filter(F.col("lang").isNotNull())
+    return train_language_model(read_feed(spark, data_dir, spread_rows=False), gold), gold.select("seq", "lang")
+
+
+def language_identifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, how many held-out labelled reviews the identifier tags right, and how many as English."""
+    model, gold = fully_trained_model(spark, data_dir)
+    held_out = gold.filter(F.pmod(F.col("seq"), F.lit(HOLDOUT_MODULUS)) == 0)
+    rows = read_feed(spark, data_dir).select("seq", "text").join(held_out, "seq")
+    tagged = tag_languages(model, rows, out="tag")
+    right = F.count_if(F.col("tag") == F.col("lang"))
+    return tagged.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        right.alias("correct"),
+        (right / F.count(F.lit(1))).alias("recall"),
+        F.count_if(F.col("tag") == "en").alias("taken_for_english"),
+    )
+
+
+def accepted_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rows per raw channel value and learned language, to see what the keyword rule lets through."""
+    model, _ = fully_trained_model(spark, data_dir)
+    ruled = validate_first_rules(read_feed(spark, data_dir))
+    tagged = tag_languages(model, accepted_rows(first_valid_rows(ruled)).select("source", "text"))
+    return tagged.groupBy("source", "lang").agg(F.count(F.lit(1)).alias("rows"))
+
+
 # DuckDB statements stating what the label queries return, over a view named
 # ``lang_labels``. A tag is lowercased, stripped of white space and cut at '-'.
 _NORMALIZED_LABELS_SQL = """

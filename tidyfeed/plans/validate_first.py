@@ -25,6 +25,7 @@ from tidyfeed.operators.annotate import (
     passes_rules,
     rejected_rows,
     validate_first_rules,
+    with_quality_score,
 )
 from tidyfeed.operators.metrics import fixed_buckets, funnel_metrics as funnel_counters
 from tidyfeed.plans.reports import hourly_created_volume
@@ -183,6 +184,46 @@ def pii_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaking_rows(curate_validate_first(spark, data_dir)).select("seq", "text")
 
 
+def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rows and their mean score with each rule left out in turn, and with none left out.
+
+    Rows of one text share its length and language, so only the rating tells them apart. Per
+    text it is enough to know its first row, its first row with a valid rating and the sum over
+    all rows with one; every setting follows from these, in one pass over the feed.
+    """
+    rows = with_quality_score(validate_first_rules(read_feed(spark, data_dir)))
+    score, seq, rated = F.col("quality_score"), F.col("seq"), F.col("valid_rating")
+    per_text = rows.groupBy("text_normalized", "valid_length", "english").agg(
+        F.min_by(score, seq).alias("first"),
+        F.min_by(F.when(rated, score), F.when(rated, seq)).alias("first_rated"),
+        F.count_if(rated).alias("rated_rows"),
+        F.sum(F.when(rated, score)).alias("rated_sum"),
+    )
+    length, english = F.col("valid_length"), F.col("english")
+    one, first, first_rated = F.lit(1), F.col("first"), F.col("first_rated")
+    settings = {
+        "none": (length & english, one, first_rated),
+        "duplicate": (length & english & (F.col("rated_rows") > 0), F.col("rated_rows"), F.col("rated_sum")),
+        "invalid_rating": (length & english, one, first),
+        "invalid_length": (english, one, first_rated),
+        "non_english": (length, one, first_rated),
+    }
+    sums = per_text.agg(
+        *[F.coalesce(F.sum(F.when(ok & total.isNotNull(), n)), F.lit(0)).alias(f"{name}_rows") for name, (ok, n, total) in settings.items()],
+        *[F.sum(F.when(ok, total)).alias(f"{name}_score") for name, (ok, _, total) in settings.items()],
+    )
+    lines = [
+        F.struct(
+            F.lit(name).alias("rule_off"),
+            F.col(f"{name}_rows").alias("accepted"),
+            (F.col(f"{name}_rows") - F.col("none_rows")).alias("gained"),
+            F.try_divide(f"{name}_score", f"{name}_rows").alias("avg_quality_score"),
+        )
+        for name in settings
+    ]
+    return sums.select(F.inline(F.array(*lines)))
+
+
 def language_rule_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts on which the token rule and the whole-word rule for English disagree."""
     rows = validate_first_rules(read_feed(spark, data_dir))

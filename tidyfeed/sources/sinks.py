@@ -6,7 +6,9 @@ after a stop leaves exactly one run's outputs. Paths are always the caller's.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,30 @@ def write_output(frame: DataFrame, path: str, fmt: str) -> None:
         raise ValueError(f"unknown output format {fmt!r}")
 
 
+def write_line_files(lines: DataFrame, folder: str) -> None:
+    """Lay ``lines`` out below ``folder`` as they land: one UTF-8 file per ``file_name``, in order of line_no.
+
+    Every line ends with a line feed. Spark names its own part files, so each is moved to its place
+    after it is written. A file is written by one task.
+    """
+    spark = lines.sparkSession
+    parts = f"{folder.rstrip('/')}/.parts-{uuid.uuid4().hex}"
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    ordered.select("file_name", "line").write.partitionBy("file_name").text(parts)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    system = path(parts).getFileSystem(spark._jsc.hadoopConfiguration())
+    for holder in system.listStatus(path(parts)):
+        name = holder.getPath().getName()
+        if not name.startswith("file_name="):
+            continue
+        target = path(f"{folder.rstrip('/')}/{unquote(name.removeprefix('file_name='))}")
+        (part,) = [f.getPath() for f in system.listStatus(holder.getPath()) if f.getPath().getName().startswith("part-")]
+        system.mkdirs(target.getParent())
+        if not system.rename(part, target):
+            raise FileExistsError(f"{target} is there already")
+    system.delete(path(parts), True)
+
+
 def read_output(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame | None:
     """The output at ``path`` read with its declared schema, or None when absent.
 

@@ -60,9 +60,9 @@ def read_lines(spark: SparkSession, data_dir: str, spread_rows: bool = True) ->
     return spread(lines) if spread_rows else lines
 
 
-def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """lang_labels: human language tags for a sample of feed rows."""
-    return spark.read.parquet(table_path(data_dir, "lang_labels")).select(*LABEL_COLUMNS)
+def read_labels(spark: SparkSession, data_dir: str, rounds: tuple[str, ...] = ("lang_labels",)) -> DataFrame:
+    """Human language tags of feed rows, from one or more labelling rounds."""
+    return spark.read.parquet(*[table_path(data_dir, name) for name in rounds]).select(*LABEL_COLUMNS)
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
