@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tidyfeed.llm.quality_outliers import judged_documents
 
 
@@ -55,6 +57,22 @@ def test_short_junk_goes_and_short_texts_with_a_few_symbols_stay(as_documents):
     assert {r.doc_id for r in found if r.kept} == {i for i, _ in usual + bold}
 
 
+def test_a_small_language_is_judged_by_its_own_texts(as_documents):
+    """Its words are far longer than those of the large language, and junk is junk in both."""
+    draw = random.Random(8)
+
+    def prose(size, shortest, longest, ending=""):
+        return " ".join("".join(draw.choices("abcdefghijklmnop", k=draw.randint(shortest, longest))) + ending for _ in range(size))
+
+    large = as_documents([(i, prose(120, 2, 10)) for i in range(600)], lang="aa").withColumns({"group": F.lit("x"), "rows": F.lit(1)})
+    for size in (60, 99, 100, 101):
+        own = [(1_000 + i, prose(120, 12, 24)) for i in range(size)]
+        junk = [(5_000 + i, prose(120, 12, 24, "$$$")) for i in range(4)]
+        small = as_documents(own + junk, lang="bb")
+        found = judged_documents(large.unionByName(small, allowMissingColumns=True)).where("doc_id >= 1000").collect()
+        assert {r.doc_id for r in found if r.kept} == {i for i, _ in own}
+
+
 def test_missing_groups_and_no_rows(as_documents):
     documents = as_documents(["one two three four five six seven eight nine ten eleven"] * 3, lang=None, source=None)
     assert [r.kept for r in judged_documents(documents).collect()] == [True] * 3

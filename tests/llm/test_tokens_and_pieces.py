@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import json
+import random
+
+import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidyfeed.llm.sentence_pieces import BYTES_AT_ONCE, with_pieces
 from tidyfeed.llm.staging import tokenizer_path
-from tidyfeed.llm.token_counts import with_token_counts
+from tidyfeed.llm.token_counts import MergeTable, with_token_counts
 
 TEXTS = [
     None,
@@ -29,6 +34,24 @@ def test_token_counts_equal_the_tokenizer_library(as_documents):
         assert (found[i].n_tokens, found[i].n_bytes, found[i].over_limit) == (expected, len((text or "").encode()), expected > 512)
 
 
+def test_long_words_are_counted_exactly(as_documents):
+    """Words with thousands of merges: random letters, one letter, pairs that overlap, other scripts."""
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(letters, k=60_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "etaoin", "aeé漢字")]
+    texts += ["a" * 50_001, "ab" * 30_000 + "é" * 777 + " " + "x" * 99]
+    file = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(file)
+    documents = as_documents(texts).withColumns({"n_tokens": F.lit("mine"), "rank": F.lit("mine")})
+    for row in with_token_counts(documents, file).collect():
+        assert row.n_tokens == len(library.encode(row.text, add_special_tokens=False).ids) and row.rank == "mine"
+
+
+def test_other_vocabularies_are_refused():
+    spec = {"pre_tokenizer": {"type": "Whitespace"}, "normalizer": None, "model": {"vocab": {}, "merges": []}}
+    with pytest.raises(ValueError, match="byte-level"):
+        MergeTable(json.dumps(spec))
+
+
 def test_piece_ids_equal_the_library_and_decode_to_the_text(as_documents):
     file = tokenizer_path("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=file)

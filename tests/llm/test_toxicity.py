@@ -5,6 +5,7 @@ from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
+from tidyfeed.llm import toxicity
 from tidyfeed.llm.toxicity import ClauseScorer, ToxicityModel, document_toxicity, fit_toxicity, with_toxicity, without_toxic
 
 
@@ -16,6 +17,7 @@ def test_the_clause_decides_not_the_word_alone():
     assert weight("You are not an idiot.") < weight("You are an idiot.")
     assert weight("He said the word idiot was rude.") < weight("He was an idiot, that one.")
     assert weight("I will hurt you.") > weight("It may hurt.") == 0
+    assert weight("She said you are not an idiot.") <= 0 and weight("He said the word idiot was rude.") <= 0
     assert weight("") == weight("A kind and quiet text.") == 0
 
 
@@ -36,6 +38,25 @@ def test_learned_words_count_in_whole_texts(spark, as_documents):
     assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 4]
 
 
+def test_a_common_beginning_of_one_insult_is_no_insult(spark, as_documents):
+    names = [a + b for a, b in product(ascii_lowercase, repeat=2)][:60]
+    # Made-up words: grumbol always ends alike, xandro goes on in many ways.
+    toxic = [(i, f"the {name} grumbolless {name} xandro{names[-i - 1]} came") for i, name in enumerate(names[:40])]
+    clean = [(100 + i, f"the {name} neighbour came") for i, name in enumerate(names)]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i, _ in toxic + clean], "doc_id long, toxic int")
+    model = fit_toxicity(as_documents(toxic + clean), labels)
+    assert "grumbolless" in model.words and "grumb" not in model.stems and "xandro" in model.stems
+    rows = with_toxicity(as_documents(["The grumbol stood at the door.", "A grumbolless xandroian."]), model).orderBy("doc_id").collect()
+    assert [r.predicted for r in rows] == [0, 1]
+    quoted = with_toxicity(as_documents(["She said you are not grumbolless.", "It is not grumbolless."]), model)
+    assert {r.predicted for r in quoted.collect()} == {0}
+
+
+def test_without_the_grammar_nothing_is_found(monkeypatch):
+    monkeypatch.setattr(toxicity, "GRAMMAR", ())
+    assert ClauseScorer(ToxicityModel({"zorblat": 5.0})).weight("You are an idiot and a zorblat. I will hurt you.") == 0
+
+
 def test_no_labels_and_no_documents(spark, as_documents):
     model = fit_toxicity(as_documents(["x"]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert with_toxicity(as_documents(["x"]).limit(0), model).count() == 0

@@ -8,6 +8,8 @@ addresses have no fixed format to permute; they become addresses made from a key
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,7 +184,8 @@ def with_pseudonyms(documents: DataFrame, key: str, text: str = "text") -> DataF
     """``documents`` with pseudonyms for the personal data in ``text``.
 
     Numbers that fail their check (a card's checksum, a day that does not exist) stay as they are,
-    as do null and empty texts and all other columns. Repeated rows stay repeated. Phone numbers
+    as do null and empty texts and all other columns. Repeated rows stay repeated, long texts are
+    read whole, and an empty table stays empty. Phone numbers
     are found in any grouping after a country code; without one, only as three, three and four digits.
     """
 
@@ -199,8 +202,16 @@ def with_pseudonyms(documents: DataFrame, key: str, text: str = "text") -> DataF
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key of this session's pseudonyms; without one, that of the examples, which is no secret."""
-    return spark.conf.get(KEY_SETTING, "example key")
+    """The secret key of this session's pseudonyms.
+
+    Set ``KEY_SETTING`` to a key of your own to get the same pseudonyms in every session. Without
+    one a random key is drawn, so values are linked within the session only, and nobody can undo them.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

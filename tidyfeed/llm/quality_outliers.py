@@ -2,8 +2,9 @@
 
 Every document has a vector of text statistics. For each language and source, the mean and
 covariance of the most central three quarters of the documents are estimated by the steps of
-the minimum covariance determinant method, so junk has no say in what is normal. A document
-too far from its group, by Mahalanobis distance, is rejected.
+the minimum covariance determinant method, so junk has no say in what is normal. The estimate
+of a group leans on that of its language, and this on that of all documents, the more the fewer
+rows it has. A document too far from its group, by Mahalanobis distance, is rejected.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ CORE_SCALE = 1.49
 STEPS = 3
 #: The distance squared that one normal document in 100,000 exceeds in four dimensions.
 CUTOFF = 28.5
-#: Rarer groups are judged together.
-MIN_GROUP_ROWS = 100
+#: What is known of a wider group counts as much as so many rows of the group itself.
+PRIOR_ROWS = 30
 #: The variance of the lengths of words in one text.
 WORD_VARIANCE = 9.0
 #: What one chance event adds to a count: a symbol, a repeated line, or a run of words and its repetition.
@@ -34,6 +35,8 @@ EVENT = {"symbols": 1, "dup_lines": 1, "repeats": 2 * WINDOW}
 #: Deviations below these are never outlying: characters a word, and shares of words or lines.
 LEAST_DEVIATION = {"word_length": 0.25, "symbols": 0.05, "dup_lines": 0.1, "repeats": 0.05}
 VECTOR = tuple(LEAST_DEVIATION)
+#: The group of all documents; the others are hashes.
+ALL = 0
 PAIRS = tuple(combinations_with_replacement(range(len(VECTOR)), 2))
 
 
@@ -145,24 +148,55 @@ def estimates(rows: DataFrame) -> DataFrame:
             (F.covar_pop(VECTOR[j], VECTOR[i]) * CORE_SCALE + (LEAST_DEVIATION[VECTOR[i]] ** 2 if i == j else 0.0)).alias(f"c_{j}_{i}")
             for j, i in PAIRS
         ]
-        groups = staged(with_triangle(core.groupBy("group").agg(*means, *spreads)), "outliers")
+        groups = staged(with_triangle(core.groupBy("group").agg(F.count("*").alias("rows"), *means, *spreads)), "outliers")
     return groups
 
 
+def leaning(groups: DataFrame, wider: DataFrame) -> DataFrame:
+    """``groups`` (group, within, rows, m_i, c_i_j) mixed with their wider groups' estimates, by rows."""
+    names = [f"m_{i}" for i in range(len(VECTOR))] + [f"c_{j}_{i}" for j, i in PAIRS]
+    known = wider.select(F.col("group").alias("within"), *(F.col(n).alias(f"w_{n}") for n in names))
+    own = F.col("rows") / (F.col("rows") + PRIOR_ROWS)
+
+    def mixed(name: str) -> Column:
+        return own * F.col(name) + (1 - own) * F.col(f"w_{name}")
+
+    def apart(i: int) -> Column:
+        return F.col(f"m_{i}") - F.col(f"w_m_{i}")
+
+    means = [mixed(f"m_{i}").alias(f"m_{i}") for i in range(len(VECTOR))]
+    spreads = [(mixed(f"c_{j}_{i}") + own * (1 - own) * apart(i) * apart(j)).alias(f"c_{j}_{i}") for j, i in PAIRS]
+    return groups.join(small_side(known), "within").select("group", *means, *spreads)
+
+
+def group_estimates(rows: DataFrame) -> DataFrame:
+    """Mean and triangular root of every group of ``rows`` (own, language and the vector)."""
+    levels = F.explode(F.array("own", "language", F.lit(ALL))).alias("group")
+    found = estimates(rows.select(levels, "n_words", "n_lines", *VECTOR)).select(
+        "group", "rows", *(f"m_{i}" for i in range(len(VECTOR))), *(f"c_{j}_{i}" for j, i in PAIRS)
+    )
+    everything = found.where(F.col("group") == ALL)
+    nested = staged(rows.select("own", "language").distinct(), "outliers")
+    languages = nested.select(F.col("language").alias("group"), F.lit(ALL).alias("within")).distinct()
+    languages = leaning(found.join(languages, "group"), everything)
+    own = nested.select(F.col("own").alias("group"), F.col("language").alias("within"))
+    return staged(with_triangle(leaning(found.join(own, "group"), languages)), "outliers")
+
+
 def judged_documents(documents: DataFrame) -> DataFrame:
     """The counts of each row of ``documents`` (doc_id, text, lang, source), base_failed and kept.
 
     base_failed are texts of fewer than ten words or with more than a fifth of them in repeated
-    runs of five; others are kept unless they are outliers of their language and source. Groups of
-    few rows are judged together, a null language or source counts as one of its own, and repeated
-    rows are judged alike. Null texts have no words. An empty table gives no rows.
+    runs of five; others are kept unless they are outliers of their language and source. A null
+    language or source counts as one of its own, and repeated rows are judged alike. Null texts
+    have no words, and long texts are read whole. An empty table gives no rows.
     """
     read = staged(text_statistics(documents), "outliers")
-    own = F.xxhash64(F.lit(1), F.coalesce("lang", F.lit("(none)")), F.coalesce("source", F.lit("(none)")))
-    rows = read.withColumns(dict(zip(VECTOR, vector(), strict=True)) | {"own": own})
-    common = rows.groupBy("own").count().where(F.col("count") >= MIN_GROUP_ROWS).select("own", F.col("own").alias("group"))
-    rows = rows.join(small_side(staged(common, "outliers")), "own", "left").withColumn("group", F.coalesce("group", F.lit(0)))
-    judged = rows.join(small_side(estimates(rows.where("n_words > 0"))), "group", "left")
+    lang, source = (F.coalesce(c, F.lit("(none)")) for c in ("lang", "source"))
+    groups = {"own": F.xxhash64(F.lit(1), lang, source), "language": F.xxhash64(F.lit(2), lang)}
+    rows = read.withColumns(dict(zip(VECTOR, vector(), strict=True)) | groups)
+    estimated = group_estimates(rows.where("n_words > 0")).withColumnRenamed("group", "own")
+    judged = rows.join(small_side(estimated), "own", "left")
     kept = ~F.col("base_failed") & F.coalesce(distance() <= CUTOFF, F.lit(True))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", kept.alias("kept"))

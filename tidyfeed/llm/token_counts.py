@@ -8,6 +8,7 @@ that have no pair left. What survives is the token count.
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterator
 from pathlib import Path
@@ -21,9 +22,13 @@ from pyspark.sql import functions as F
 from tidyfeed.llm.staging import read_table, slices_by_size, tokenizer_path
 
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: What a vocabulary file must say about splitting for PRE_TOKEN to hold.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 TEXT_CHARS_AT_ONCE = 2_000_000
 REMEMBERED_WORDS = 1_000_000
 NO_RANK = np.iinfo(np.int64).max
+#: After so many merges in a row, the few words that are still open are finished rank by rank.
+SHARED_PASSES = 64
 
 
 def byte_symbols() -> list[str]:
@@ -38,6 +43,8 @@ class MergeTable:
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
+        if (spec.get("pre_tokenizer") or {}) | BYTE_LEVEL != spec.get("pre_tokenizer") or spec.get("normalizer"):
+            raise ValueError("only byte-level vocabularies with the usual splitting pattern can be counted")
         vocab = spec["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         left, right, merged = (
@@ -59,10 +66,14 @@ class MergeTable:
     def counts(self, words: list[bytes]) -> np.ndarray:
         """The number of tokens of each non-empty word."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        result = lengths.copy()
+        result, passes = lengths.copy(), 0
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         open_words = np.arange(len(words))
         while len(open_words):
+            if passes == SHARED_PASSES:
+                result[open_words] = self.counts_by_rank(symbols, lengths)
+                break
+            passes += 1
             starts = np.cumsum(lengths) - lengths
             rank = np.full(len(symbols), NO_RANK)
             rank[:-1] = self.rank(symbols[:-1], symbols[1:])
@@ -70,11 +81,7 @@ class MergeTable:
             lowest = np.minimum.reduceat(rank, starts)
             merging = lowest < NO_RANK
             here = np.flatnonzero((rank == np.repeat(lowest, lengths)) & (rank < NO_RANK))
-            # In a run such as "aaa" the places overlap: every second one from the left merges.
-            first = np.ones(len(here), bool)
-            first[1:] = np.diff(here) != 1
-            run_start = here[np.maximum.accumulate(np.where(first, np.arange(len(here)), 0))]
-            here = here[(here - run_start) % 2 == 0]
+            here = here[every_second(np.diff(here, prepend=-2) != 1)]
             symbols[here] = self.merged[rank[here]]
             keep = np.repeat(merging, lengths)
             keep[here + 1] = False
@@ -85,6 +92,63 @@ class MergeTable:
         return result
 
 
+    def counts_by_rank(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The number of tokens of words with many merges left, which lie end to end in ``symbols``.
+
+        Places wait in lists by the rank of their pair. Each rank is applied at all its places at
+        once, and only the pairs beside a merge are ranked again, so long words cost no more passes
+        over their whole length. A merge can only lead to pairs of higher rank.
+        """
+        size = len(symbols)
+        starts = np.cumsum(lengths) - lengths
+        # The extra item at the end stands for "no neighbour".
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        after[starts + lengths - 1], before[starts] = size, size
+        symbols, alive = np.append(symbols, 0), np.ones(size, np.int64)
+        rank = np.full(size + 1, NO_RANK)
+        waiting: dict[int, np.ndarray] = {}
+        ranks: list[int] = []
+
+        def place(at: np.ndarray) -> None:
+            found = self.rank(symbols[at], symbols[after[at]])
+            rank[at] = np.where(after[at] < size, found, NO_RANK)
+            order = at[np.argsort(rank[at], kind="stable")]
+            order = order[rank[order] < NO_RANK]
+            edges = np.flatnonzero(np.diff(rank[order], prepend=-1))
+            for part in np.split(order, edges[1:]) if len(order) else []:
+                own = int(rank[part[0]])
+                if own in waiting:
+                    part = np.concatenate((waiting[own], part))
+                else:
+                    heapq.heappush(ranks, own)
+                waiting[own] = part
+
+        place(np.arange(size))
+        while ranks:
+            lowest = heapq.heappop(ranks)
+            here = np.unique(waiting.pop(lowest))
+            here = here[rank[here] == lowest]
+            if not len(here):
+                continue
+            here = here[every_second(before[here] != np.concatenate(([-1], here[:-1])))]
+            gone = after[here]
+            symbols[here], alive[gone], rank[gone] = self.merged[lowest], 0, NO_RANK
+            after[here] = after[gone]
+            before[after[here]] = here
+            beside = np.concatenate((here, before[here]))
+            place(np.unique(beside[beside < size]))
+        return np.add.reduceat(alive, starts)
+
+
+def every_second(first: np.ndarray) -> np.ndarray:
+    """Marks every second place of each run, beginning with the one that ``first`` marks.
+
+    In a word such as "aaa" the places of a pair overlap: every second one from the left merges.
+    """
+    at = np.arange(len(first))
+    return (at - np.maximum.accumulate(np.where(first, at, 0))) % 2 == 0
+
+
 def text_token_counts(texts: pd.Series, table: MergeTable, known: dict[str, int]) -> list[int]:
     """Token counts of ``texts``; ``known`` keeps the counts of pre-tokens seen before."""
     find = regex.compile(PRE_TOKEN).findall

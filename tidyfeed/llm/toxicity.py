@@ -35,35 +35,45 @@ INSULT_WEIGHT, THREAT_WEIGHT = 2.0, 3.0
 LETTERS = r"[^\W\d_]+(?:'[^\W\d_]+)?"
 STEM_LENGTHS = (4, 5, 6, 7)
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 5_000
-MIN_DOCUMENTS, MIN_CONTEXTS = 3, 3
+#: A term must stand in so many more toxic documents than usual that chance gives one such term in 10,000.
+LEAST_EVIDENCE = math.log(10_000)
+MIN_CONTEXTS = 3
+#: A word beginning is a term only if so many different words go on from it; else it may begin harmless words too.
+MIN_ENDINGS = 3
 
-Machine = Callable[[int, int], tuple[int, float]]
+#: From a state and a word's class: the next state, an added weight, and the share of the word's own weight that counts.
+Machine = Callable[[int, int], tuple[int, float, float]]
 
 
-def near(opening: int, closing: int, reach: int, weight: float) -> Machine:
-    """Adds ``weight`` to a word of class ``closing`` at most ``reach`` words after one of class ``opening``."""
+def every(kind: int) -> Machine:
+    """Counts the own weight of every word of class ``kind``."""
+    return lambda _, word: (0, 0.0, 1.0 if word == kind else 0.0)
 
-    def step(state: int, word: int) -> tuple[int, float]:
-        found = weight if word == closing and state else 0.0
-        return (reach if word == opening else max(0, state - 1)), found
+
+def near(opening: int, closing: int, reach: int, weight: float, share: float = 0.0) -> Machine:
+    """Acts on a word of class ``closing`` at most ``reach`` words after one of class ``opening``."""
+
+    def step(state: int, word: int) -> tuple[int, float, float]:
+        found = (weight, share) if word == closing and state else (0.0, 0.0)
+        return (reach if word == opening else max(0, state - 1)), *found
 
     return step
 
 
-#: The transducers of the grammar; each has a counter as its state.
+#: The transducers of the grammar; each has a counter as its state. A negated or reported insult loses its own weight.
 GRAMMAR: tuple[Machine, ...] = (
+    every(INSULT),
     near(TARGET, INSULT, 5, 1.0),
     near(INSULT, TARGET, 3, 0.5),
     near(THREAT, TARGET, 3, THREAT_WEIGHT),
-    near(NEGATION, INSULT, 3, -1.5),
+    near(NEGATION, INSULT, 3, -1.5, share=-1.0),
     near(NEGATION, THREAT, 3, -THREAT_WEIGHT),
-    near(REPORT, INSULT, 12, -0.75),
+    near(REPORT, INSULT, 12, -1.0, share=-1.0),
 )
 
 
-def composed(machines: tuple[Machine, ...]) -> list[list[tuple[int, float]]]:
-    """The machines run side by side as one table: state and class give the next state and a weight."""
+def composed(machines: tuple[Machine, ...]) -> list[list[tuple[int, float, float]]]:
+    """The machines run side by side as one table: state and class give the next state, a weight and a share."""
     start = (0,) * len(machines)
     numbers, table, waiting = {start: 0}, [], [start]
     while waiting:
@@ -71,11 +81,11 @@ def composed(machines: tuple[Machine, ...]) -> list[list[tuple[int, float]]]:
         row = []
         for word in range(WORD + 1):
             steps = [m(s, word) for m, s in zip(machines, state, strict=True)]
-            after = tuple(s for s, _ in steps)
+            after = tuple(s for s, _, _ in steps)
             if after not in numbers:
                 numbers[after] = len(numbers)
                 waiting.append(after)
-            row.append((numbers[after], sum(w for _, w in steps)))
+            row.append((numbers[after], sum(w for _, w, _ in steps), max(0.0, sum(share for *_, share in steps))))
         table.append(row)
     return table
 
@@ -116,8 +126,8 @@ class ClauseScorer:
         for word in self.find_words(text):
             weight = self.insult(word)
             kind = INSULT if weight else self.classes.get(word, WORD)
-            state, found = self.table[state][kind]
-            total += weight + found
+            state, found, share = self.table[state][kind]
+            total += weight * share + found
         return total
 
     def weight(self, text: str) -> float:
@@ -150,8 +160,9 @@ def clause_weight(spark: SparkSession, model: ToxicityModel) -> Column:
 def learned_terms(labelled: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
     """Words and word beginnings that mark toxic documents, with their weights.
 
-    A term needs three toxic documents and almost no others. It also needs three different words
+    A term needs more toxic documents than chance explains, and almost no others. It also needs three different words
     before it in toxic documents, so a passage that was copied into many documents proves nothing.
+    A beginning also needs three different words that go on from it.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
     read = labelled.select("toxic", words.alias("words"))
@@ -160,26 +171,31 @@ def learned_terms(labelled: DataFrame) -> tuple[dict[str, float], dict[str, floa
         stems = (F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LENGTHS)
         return F.array_compact(F.array(word, *stems))
 
+    usual = labelled.agg(F.avg("toxic")).first()[0] or 0.0
+    if not 0 < usual < 1:
+        return {}, {}
     toxic = F.sum("toxic").cast("long")
+    holders = F.col("toxic") + F.col("clean")
+    evidence = F.col("toxic") * F.log(F.col("toxic") / holders / usual) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / holders / (1 - usual))
+    ).otherwise(0.0)
     in_documents = (
         read.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(F.array_distinct("words"), terms)))).alias("term"))
         .groupBy("term")
         .agg(toxic.alias("toxic"), (F.count("*") - toxic).alias("clean"))
-        .where(f"toxic >= {MIN_DOCUMENTS} and toxic >= 20 * clean")
-        .orderBy(F.desc("toxic"), "term")
-        .limit(MAX_TERMS)
+        .where("toxic > 0 and toxic >= 20 * clean")
+        .where(evidence >= LEAST_EVIDENCE)
     )
     places = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.when(i > 0, F.get("words", i - 1)).otherwise("").alias("before")))
     contexts = (
         read.where("toxic = 1")
         .select(F.explode(F.array_distinct(places)).alias("place"))
-        .select("place.before", F.explode(terms(F.col("place.word"))).alias("term"))
-        .join(F.broadcast(in_documents), "term")  # at most MAX_TERMS rows
-        .distinct()
+        .select("place.before", "place.word", F.explode(terms(F.col("place.word"))).alias("term"))
+        .join(small_side(staged(in_documents, "terms")), "term")
         .groupBy("term", "toxic", "clean")
-        .agg(F.count("*").alias("contexts"))
-        .where(f"contexts >= {MIN_CONTEXTS}")
-        .collect()
+        .agg(F.count_distinct("before").alias("contexts"), F.count_distinct("word").alias("endings"))
+        .where(f"contexts >= {MIN_CONTEXTS} and (endings >= {MIN_ENDINGS} or not endswith(term, '*'))")
+        .collect()  # terms of at most MAX_TRAINING_ROWS documents
     )
     weights = {r.term: 1 + math.log(1 + min(r.toxic, r.contexts)) / (1 + r.clean) for r in contexts}
     return (
@@ -229,7 +245,10 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with score, from 0 to 1, and predicted, 1 from a score of 0.5; columns of these names are replaced."""
+    """``documents`` with score, from 0 to 1, and predicted, 1 from a score of 0.5; columns of these names are replaced.
+
+    A null text is scored as an empty one, and an empty table stays empty.
+    """
     scored = documents.withColumn("score", toxicity_score(documents.sparkSession, model))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -28,6 +28,8 @@ from tidyfeed.workspace import new_run_dir
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+#: One task reads about so many bytes of records.
+READ_BYTES = 64 << 20
 #: Numbers of the seekable Zstandard format: the skippable frame's magic number and the footer's.
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -163,7 +165,8 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     A null html is an empty payload. Of records with equal payloads of at least
     ``min_revisit_bytes``, the one with the largest page_id is a response and the others revisit
-    it; rows that repeat a page_id with its payload are alike. An empty table gives an empty index.
+    it; rows that repeat a page_id with its payload are alike. A very long page is one record in a
+    frame of its own. An empty table gives an empty index.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
@@ -227,8 +230,13 @@ RECORD_COLUMNS = (
 
 
 def read_archive(index: DataFrame) -> DataFrame:
-    """The records that ``index`` lists, each frame decompressed once; revisits have no html of their own."""
-    by_frame = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
+    """The records that ``index`` lists, each frame decompressed once; revisits have no html of their own.
+
+    The index is tiny beside the archives, so the number of reading tasks follows the archives' bytes.
+    """
+    n_bytes = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, n_bytes // READ_BYTES + 1)
+    by_frame = index.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
     return by_frame.mapInArrow(read_records, RECORD_COLUMNS)
 
 
