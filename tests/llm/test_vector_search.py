@@ -21,6 +21,7 @@ def by_brute_force(rows, k):
 
 
 def test_results_equal_all_pairs_over_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES_AT_ONCE", 15)
     monkeypatch.setattr(vector_search, "QUERY_TILE", 8)
     monkeypatch.setattr(vector_search, "CANDIDATE_TILE", 5)
     draw = random.Random(3)
@@ -33,6 +34,6 @@ def test_results_equal_all_pairs_over_many_tiles(spark, monkeypatch):
 
 def test_few_repeated_and_no_rows(spark):
     rows = [(0, [1.0]), (0, [1.0]), (1, [2.0]), (1, [2.0]), (None, [9.0])]
-    vectors = spark.createDataFrame(rows, VECTORS)
+    vectors = spark.createDataFrame(rows, VECTORS).withColumns({"is_query": F.lit("mine"), "id": F.lit("mine"), "v": F.lit("mine")})
     assert [tuple(r) for r in top_k(vectors, F.col("vec_id") % 5 == 0).collect()] == [(0, 1, 1, 256 * 512)]
     assert top_k(vectors.limit(0), F.col("vec_id") % 5 == 0).count() == 0
