@@ -3,12 +3,15 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
-from tidyfeed.llm.sharding import admissions, balanced_shards
+from pyspark.sql import functions as F
+
+from tidyfeed.llm.sharding import balanced_shards, propagated
 
 
 def test_shards_are_even_without_gaps_and_copies_stay_together(as_documents):
     texts = [f"copied {i % 12}" for i in range(60)] + [f"single {i}" for i in range(140)] + [None, "", "x" * 100_000]
-    found = balanced_shards(as_documents(texts), shards=8).collect()
+    clashing = {name: F.lit("mine") for name in ("size", "link", "shard", "free", "copies")}
+    found = balanced_shards(as_documents(texts).withColumns(clashing), shards=8).collect()
     slots, shards_of = defaultdict(list), defaultdict(set)
     for row in found:
         text = texts[row.doc_id] or ""
@@ -41,12 +44,18 @@ def test_small_groups_stay_whole_beside_one_larger_than_a_shard(as_documents):
     assert [text for text, shards in shards_of.items() if len(shards) > 1] == ["hot"]
 
 
-def test_refused_groups_go_to_another_shard_with_room():
-    room = {0: 10, 1: 10, 2: 10}
-    taken, groups = Counter(), Counter()
-    for copies, wish, first, end, shard, free in admissions({(7, 0): 3, (3, 0): 2, (2, 1): 1}, room):
-        taken[shard] += copies * (end - first)
-        groups[copies, wish] += end - first
-        assert free == 0
-    assert groups == {(7, 0): 3, (3, 0): 2, (2, 1): 1}
-    assert all(taken[shard] <= size for shard, size in room.items())
+def test_refused_groups_go_to_another_shard_with_room(spark):
+    """All want shard 0 first; only one way leaves every group whole."""
+    sizes = [7, 7, 7, 3, 3, 2]
+    rows = [(i, 0, copies, {0: copies}) for i, copies in enumerate(sizes)]
+    groups = spark.createDataFrame(rows, "link long, part int, copies long, votes map<int, long>")
+    taken = Counter()
+    for row in propagated(groups, {0: 10, 1: 10, 2: 10}).collect():
+        taken[row.home] += row.copies
+    assert sum(taken.values()) == sum(sizes) and set(taken) == {0, 1, 2} and max(taken.values()) <= 10
+
+
+def test_groups_stay_where_most_of_their_documents_are(spark):
+    groups = spark.createDataFrame([(i, 0, 5, {i % 4: 3, (i + 1) % 4: 2}) for i in range(40)], "link long, part int, copies long, votes map<int, long>")
+    homes = propagated(groups, {s: 60 for s in range(4)}).collect()
+    assert all(row.home == row.link % 4 for row in homes)

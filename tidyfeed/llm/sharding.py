@@ -1,18 +1,17 @@
 """Balanced label propagation: documents with equal texts gather in one shard, and shards stay even.
 
-Documents start on shards dealt by hash. Each group of copies asks for the shard that holds most
-of it. Shards admit whole groups, large ones first, while they have room; a refused group goes to
-another shard that has. Documents without copies are free to go anywhere, so they fill the shards
-up to one size.
+Documents start on shards dealt by hash. In each round every group of copies that is still apart
+asks for the shard that holds most of its documents, among those with room for all of them. A
+shard admits whole groups up to its quota, large ones first, and the others ask elsewhere in the
+next round. Documents without copies are free to go anywhere, so they fill the shards up to one size.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import logging
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,8 +19,7 @@ from pyspark.sql.window import Window
 from tidyfeed.llm.staging import read_table, small_side, staged
 
 ROWS_PER_BUCKET = 50_000
-#: Where the groups of a size and wish go: those with places from first up to end, to one shard.
-ADMISSIONS = pa.schema([(name, pa.int64()) for name in ("copies", "wish", "first", "end", "shard", "free")])
+log = logging.getLogger(__name__)
 
 
 def share(seed: int) -> Column:
@@ -38,32 +36,15 @@ def even_sizes(total: int, shards: int) -> dict[int, int]:
     return {s: total // shards + (s < total % shards) for s in range(shards)}
 
 
-def admissions(wishes: dict[tuple[int, int], int], room: dict[int, int]) -> list[tuple[int, ...]]:
-    """Rows of ADMISSIONS for ``wishes``, the number of groups by copies and wished shard.
-
-    A group that no shard can take whole is free: it comes after all others, and what is over
-    its shard's size moves on.
-    """
-    room, admitted, waiting = dict(room), [], []
-    placed: dict[tuple[int, int], int] = defaultdict(int)
-
-    def admit(copies: int, wish: int, shard: int, groups: int, free: int = 0) -> None:
-        first = placed[copies, wish]
-        placed[copies, wish] += groups
-        room[shard] -= groups * copies
-        admitted.append((copies, wish, first, first + groups, shard, free))
-
-    for size in sorted({copies for copies, _ in wishes}, reverse=True):
-        alike = [(wish, groups) for (copies, wish), groups in sorted(wishes.items()) if copies == size]
-        for wish, groups in alike:
-            admit(size, wish, wish, min(groups, room[wish] // size))
-        for wish, groups in alike:
-            for shard in sorted(room, key=lambda s: -room[s]):
-                admit(size, wish, shard, min(groups - placed[size, wish], room[shard] // size))
-            waiting += [(size, wish)] * (groups - placed[size, wish])
-    for copies, wish in waiting:
-        admit(copies, wish, max(room, key=lambda s: room[s]), 1, free=1)
-    return [row for row in admitted if row[2] < row[3]]
+def admitted(asked: dict[tuple[int, int], int], room: dict[int, int]) -> list[tuple[int, int, int]]:
+    """How many of the groups in ``asked``, counted by copies and wished shard, are let in; ``room`` shrinks with them."""
+    result = []
+    for copies, wish in sorted(asked, reverse=True):
+        groups = min(asked[copies, wish], room[wish] // copies)
+        if groups:
+            room[wish] -= groups * copies
+            result.append((copies, wish, groups))
+    return result
 
 
 def numbered(rows: DataFrame, total: int, within: Sequence[str], first: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -85,6 +66,35 @@ def numbered(rows: DataFrame, total: int, within: Sequence[str], first: Sequence
     )
 
 
+def propagated(groups: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """``groups`` (link, part, copies, votes) with home, the shard that took them whole, null if none can.
+
+    A shard that refuses a group has less room than the group needs, so no group asks a shard
+    twice and there are at most as many rounds as shards. The driver sees one number per size of
+    group and shard; n documents have no more than the root of 2 n sizes.
+    """
+    room, groups = dict(sizes), groups.withColumn("home", F.lit(None).cast("int"))
+    for turn in range(1, len(sizes) + 1):
+        open_shards = [
+            F.when(F.col("copies") <= free, F.struct(F.coalesce(F.col("votes")[s], F.lit(0)), F.xxhash64("link", F.lit(s)), F.lit(s).alias("shard")))
+            for s, free in room.items()
+        ]
+        waiting = groups.where("home is null").withColumn("wish", F.array_max(F.array_compact(F.array(*open_shards))).shard)
+        waiting = waiting.where("wish is not null").select("link", "part", "copies", "wish")
+        asked = {(r.copies, r.wish): r["count"] for r in waiting.groupBy("copies", "wish").count().collect()}
+        if not asked:
+            break
+        apart = sum(copies * n for (copies, _), n in asked.items())
+        plan = groups.sparkSession.createDataFrame(admitted(asked, room), "copies long, wish int, groups long")
+        placed = numbered(waiting, sum(asked.values()), ["copies", "wish"], [], ["link", "part"]).join(F.broadcast(plan), ["copies", "wish"])
+        moved = placed.where("place < groups").select("link", "part", "wish")
+        groups = staged(
+            groups.join(small_side(staged(moved, "shards")), ["link", "part"], "left").withColumn("home", F.coalesce("home", "wish")).drop("wish"), "shards"
+        )
+        log.info("round %d: %d linked documents asked for a shard; free places left: %s", turn, apart, room)
+    return groups
+
+
 def gathered(linked: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """``linked`` (doc_id, link, copies, shard, ...) with whole groups in a shard, and free, 1 for groups that no shard could take whole.
 
@@ -94,14 +104,14 @@ def gathered(linked: DataFrame, sizes: dict[int, int]) -> DataFrame:
     parts = F.when(F.col("copies") > most, F.floor(F.col("copies") / max(most, 1)) + 1).otherwise(1)
     linked = linked.withColumn("part", F.floor(share(1) * parts)).drop("copies")
     votes = linked.groupBy("link", "part", "shard").count()
-    rank = F.struct("count", F.xxhash64("link", "shard"))
-    groups = staged(votes.groupBy("link", "part").agg(F.max_by("shard", rank).alias("wish"), F.sum("count").alias("copies")), "shards")
-    wishes = {(r.copies, r.wish): r["count"] for r in groups.groupBy("copies", "wish").count().collect()}
-    columns = zip(*admissions(wishes, sizes), strict=True) if wishes else [[]] * len(ADMISSIONS)
-    plan = linked.sparkSession.createDataFrame(pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=ADMISSIONS))
-    placed = numbered(groups, groups.count(), ["copies", "wish"], [], ["link", "part"]).join(F.broadcast(plan), ["copies", "wish"])
-    placed = placed.where("place >= first and place < end").select("link", "part", F.col("shard").cast("int"), F.col("free").cast("int"))
-    return linked.drop("shard").join(small_side(staged(placed, "shards")), ["link", "part"]).drop("part")
+    groups = votes.groupBy("link", "part").agg(
+        F.sum("count").alias("copies"), F.map_from_entries(F.collect_list(F.struct("shard", "count"))).alias("votes")
+    )
+    homes = propagated(staged(groups, "shards"), sizes).select(
+        "link", "part", F.coalesce("home", F.pmod(F.xxhash64("link"), F.lit(len(sizes))).cast("int")).alias("shard"),
+        F.col("home").isNull().cast("int").alias("free"),
+    )
+    return linked.drop("shard").join(small_side(homes), ["link", "part"]).drop("part")
 
 
 def evened(placed: DataFrame, counts: dict[int, int], shards: int) -> DataFrame:
@@ -130,7 +140,8 @@ def balanced_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
 
     Size is the text's UTF-8 bytes plus one. Shards hold equally many rows, or one more; slots
     count from 0 without gaps. Equal texts, null counting as empty, share a shard unless they are
-    more than fit into one. Repeated rows each get a slot; an empty table gives no rows.
+    more than fit into one. Repeated rows each get a slot, and long texts are read whole. Other
+    columns are not read. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = staged(
