@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,6 +21,8 @@ from tidyfeed.llm.staging import read_table, small_side, staged
 
 ROWS_PER_BUCKET = 50_000
 log = logging.getLogger(__name__)
+#: So many groups of a size may move to the shard they wish for.
+ADMITTED = pa.schema([("copies", pa.int64()), ("wish", pa.int32()), ("groups", pa.int64())])
 
 
 def share(seed: int) -> Column:
@@ -36,14 +39,14 @@ def even_sizes(total: int, shards: int) -> dict[int, int]:
     return {s: total // shards + (s < total % shards) for s in range(shards)}
 
 
-def admitted(asked: dict[tuple[int, int], int], room: dict[int, int]) -> list[tuple[int, int, int]]:
+def admitted(asked: dict[tuple[int, int], int], room: dict[int, int]) -> list[dict[str, int]]:
     """How many of the groups in ``asked``, counted by copies and wished shard, are let in; ``room`` shrinks with them."""
     result = []
     for copies, wish in sorted(asked, reverse=True):
         groups = min(asked[copies, wish], room[wish] // copies)
         if groups:
             room[wish] -= groups * copies
-            result.append((copies, wish, groups))
+            result.append({"copies": copies, "wish": wish, "groups": groups})
     return result
 
 
@@ -85,7 +88,7 @@ def propagated(groups: DataFrame, sizes: dict[int, int]) -> DataFrame:
         if not asked:
             break
         apart = sum(copies * n for (copies, _), n in asked.items())
-        plan = groups.sparkSession.createDataFrame(admitted(asked, room), "copies long, wish int, groups long")
+        plan = groups.sparkSession.createDataFrame(pa.Table.from_pylist(admitted(asked, room), schema=ADMITTED))
         placed = numbered(waiting, sum(asked.values()), ["copies", "wish"], [], ["link", "part"]).join(F.broadcast(plan), ["copies", "wish"])
         moved = placed.where("place < groups").select("link", "part", "wish")
         groups = staged(
