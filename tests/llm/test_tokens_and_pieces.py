@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import json
+import math
 import random
+from pathlib import Path
 
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
-from tidyfeed.llm.sentence_pieces import BYTES_AT_ONCE, with_pieces
+from tidyfeed.llm.sentence_pieces import BYTES_AT_ONCE, read_model, with_pieces
 from tidyfeed.llm.staging import tokenizer_path
 from tidyfeed.llm.token_counts import MergeTable, with_token_counts
 
@@ -62,6 +65,41 @@ def test_piece_ids_equal_the_library_and_decode_to_the_text(as_documents):
         assert row.decoded == library.decode(library.encode(text))
 
 
+def unigram_file(folder, byte_pieces: bool, one_space: bool) -> str:
+    """The public model's pieces with made-up log probabilities, as a unigram model."""
+    spec = ModelProto.FromString(Path(tokenizer_path("piece_bpe_32k.model")).read_bytes())
+    spec.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    spec.trainer_spec.byte_fallback = byte_pieces
+    spec.normalizer_spec.remove_extra_whitespaces = one_space
+    for i, piece in enumerate(spec.pieces):
+        if piece.type == ModelProto.SentencePiece.NORMAL:
+            piece.score = -math.log(i + 10)
+        elif piece.type == ModelProto.SentencePiece.BYTE and not byte_pieces:
+            piece.type = ModelProto.SentencePiece.UNUSED
+    file = folder / "unigram.model"
+    file.write_bytes(spec.SerializeToString())
+    return str(file)
+
+
+@pytest.mark.parametrize(("byte_pieces", "one_space"), [(True, False), (False, True)])
+def test_unigram_models_equal_the_library(spark, small_dir, as_documents, tmp_path, byte_pieces, one_space):
+    file = unigram_file(tmp_path, byte_pieces, one_space)
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    corpus = spark.read.parquet(f"{small_dir}/documents.parquet").select("text")
+    texts = as_documents([*TEXTS, "%%%###%%% " * 500]).select("text").unionByName(corpus)
+    for row in with_pieces(texts.withColumn("decoded", F.lit("mine")), file).collect():
+        ids = library.encode(row.text or "")
+        assert list(row.piece_ids) == ids
+        assert row.decoded == library.decode(ids)
+
+
+def test_other_kinds_of_models_are_refused():
+    spec = ModelProto.FromString(Path(tokenizer_path("piece_bpe_32k.model")).read_bytes())
+    spec.trainer_spec.model_type = TrainerSpec.CHAR
+    with pytest.raises(ValueError, match="only unigram and BPE"):
+        read_model(spec.SerializeToString())
+
+
 def test_test_corpus_matches_both_libraries(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
     counts, pieces = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
