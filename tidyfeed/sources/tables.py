@@ -65,11 +65,13 @@ def read_labels(spark: SparkSession, data_dir: str, rounds: tuple[str, ...] = ("
     return spark.read.parquet(*[table_path(data_dir, name) for name in rounds]).select(*LABEL_COLUMNS)
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Feed rows as a stream of Parquet files landing in ``landing_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-        .select(*FEED_COLUMNS)
-    )
+def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Feed rows as a stream of Parquet files landing in ``landing_dir``, oldest file first.
+
+    ``None`` takes all files that have landed since the last micro-batch together, in whatever order
+    they were written.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir).select(*FEED_COLUMNS)
