@@ -7,6 +7,8 @@ import math
 from pyspark.sql import functions as F
 
 from tidyfeed.functions.text import normalize_validate_first
+from tidyfeed.functions.times import utc_date
+from tidyfeed.operators.bloom import blocks_for, build_filter, merge_filters, with_maybe_seen
 from tidyfeed.operators.sketches import seen_before_screen
 from tidyfeed.plans import sketches, validate_first
 from tidyfeed.sources.tables import read_feed
@@ -47,3 +49,27 @@ def test_seen_before_screen_with_a_hot_text(spark):
     got = dict(seen_before_screen(rows, F.col("t")).collect())
     assert got[0] is False and got[3] is True and got[1] is False
     assert sum(got.values()) == 166
+
+
+def test_stored_filters_miss_no_text_and_raise_few_alarms(spark):
+    texts = spark.range(40_000).select(F.when(F.col("id") > 0, F.concat(F.lit("text "), "id")).alias("t"), "id")
+    blocks = blocks_for(20_000)
+    parts = [build_filter(texts.where(where), "t", blocks) for where in ("id < 12000", "id between 9000 and 19999")]
+    seen = merge_filters(parts[0].unionByName(parts[1]))
+    found = with_maybe_seen(texts.withColumn("block", F.lit("mine")), "t", seen, blocks)
+    assert found.where("id < 20000 and not maybe_seen").count() == 0
+    assert found.where("id >= 20000 and maybe_seen").count() <= 0.005 * 20_000
+    assert found.count() == 40_000
+    assert with_maybe_seen(texts, "t", seen.limit(0), blocks).where("maybe_seen").count() == 0
+
+
+def test_new_texts_by_day_are_close_to_the_exact_count(spark, small_dir):
+    feed = read_feed(spark, small_dir).select(utc_date("landed_at").alias("dt"), normalize_validate_first(F.col("text")).alias("t"))
+    days, first = {}, {}
+    for day, text in sorted(feed.distinct().collect()):
+        days.setdefault(day, []).append(first.setdefault(text, day) == day)
+    found = {r.dt: (r.texts, r.approx_new_texts) for r in sketches.approx_new_texts_by_landing_day(spark, small_dir).collect()}
+    assert found.keys() == days.keys()
+    for day, new in days.items():
+        assert found[day][0] == len(new)
+        assert sum(new) - 0.01 * len(new) - 1 <= found[day][1] <= sum(new)
