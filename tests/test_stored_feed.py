@@ -106,6 +106,18 @@ def test_one_lost_doubled_or_changed_row_is_reported(spark, small_dir, tmp_path)
         content_audit.require_whole_outputs(feed, accepted.where(F.col("seq") != one), rejected)
 
 
+def test_a_manifest_serves_audits_without_the_feed(spark, small_dir, tmp_path):
+    feed = read_feed(spark, small_dir)
+    run = run_validate_first(feed, str(tmp_path), fmt="parquet")
+    accepted, rejected = content_audit.read_outputs(spark, run.accepted, run.rejected)
+    manifest = content_audit.make_manifest(feed)
+    unread = feed.withColumn("text", F.raise_error(F.lit("the feed was curated again")))
+    content_audit.require_whole_outputs(unread, accepted, rejected, manifest=manifest)
+    lost = accepted.agg(F.min("seq")).first()[0]
+    found = content_audit.audit_contents(unread, accepted.where(F.col("seq") != lost), rejected, manifest=manifest)
+    assert [tuple(r) for r in found.collect()] == [(lost, "accepted", "missing", 0)]
+
+
 def test_training_set_from_both_inputs(spark, reviews, tmp_path):
     # Made-up lines for the test: a copy of a feed text, a new text twice, a rejected record and a broken line.
     texts = ['{"id":"a","text":"the food was great here","rating":5}', '{"id":"b","text":"The tea was hot","rating":4}',
