@@ -69,6 +69,18 @@ def test_an_edit_withdraws_a_text_and_a_waiting_copy_takes_its_place(spark, revi
     assert sorted(tuple(r) for r in current.version_report(spark, root).collect()) == report
 
 
+def test_a_version_stores_only_what_its_day_changes(spark, reviews, tmp_path):
+    root = current.publish_by_day(spark, reviews, str(tmp_path))
+
+    def stored(label):
+        folder = versions.lineages(spark, root)[label][-1]
+        return {r.seq for t in ("accepted", "rejected") for r in spark.read.parquet(f"{folder}/{t}").select("seq").collect()}
+
+    # The copy of r1's former text is judged anew on day 2; nothing else of day 1 is stored again.
+    assert stored("2026_05_01") == {1, 2, 3, 4, 5} and stored("2026_05_02") == {2, 6, 7}
+    assert stored("2026_05_03") == {8, 9, 10}
+
+
 def test_a_stop_between_two_tables_leaves_the_earlier_version_current(spark, tmp_path):
     root, table = str(tmp_path), spark.range(3)
     versions.publish(spark, root, "1", {"a": table, "b": table})
