@@ -112,3 +112,6 @@ def test_earlier_runs_are_remembered_for_the_keys_asked(spark, tmp_path):
     for _ in range(2):  # a run repeated after a stop
         assert ask([("a", 7), ("b", 5)]) == {("a", 1), ("b", 5)}
     assert ask([("c", 9), (None, 8)]) == {("c", 9), (None, 3)}
+    # Each key is kept once, and once more where a later run lowered it.
+    kept = spark.read.parquet(state).where("news = 'true'").select("text", "first").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([("a", 1), (None, 3), ("b", 5), ("c", 9)], key=str)
