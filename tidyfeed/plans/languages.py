@@ -10,7 +10,7 @@ from tidyfeed.functions.patterns import ASCII, DATASET_VERSION
 from tidyfeed.functions.rules import english_by_boundary
 from tidyfeed.functions.text import normalize_dedup_first
 from tidyfeed.operators import labels as L
-from tidyfeed.operators.annotate import accepted_rows, first_valid_rows, validate_first_rules
+from tidyfeed.operators.annotate import accepted_rows, first_valid_rows, passes_rules, validate_first_rules
 from tidyfeed.operators.language_model import (
     HOLDOUT_MODULUS,
     load_model,
@@ -74,9 +74,10 @@ def curate_with_learned_language(
 ) -> DataFrame:
     """Validate-first accepted rows where the learned tag 'en' replaces the keyword rule."""
     model, _ = trained_language_model(spark, data_dir, model_dir)
-    tagged = tag_languages(model, read_feed(spark, data_dir), out="learned_lang")
-    ruled = validate_first_rules(tagged, language_ok=F.col("learned_lang") == "en")
-    return accepted_rows(first_valid_rows(ruled), version)
+    # No tag makes up for a wrong rating or length, so only rows that pass these rules are tagged.
+    passing = validate_first_rules(read_feed(spark, data_dir), language_ok=F.lit(True)).where(passes_rules())
+    tagged = tag_languages(model, passing, out="learned_lang")
+    return accepted_rows(first_valid_rows(tagged.withColumn("english", F.col("learned_lang") == "en")), version)
 
 
 BOTH_ROUNDS = ("lang_labels", "lang_labels_extra")
