@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidyfeed.operators.annotate import accepted_rows, annotate_validate_first
 from tidyfeed.operators.keyed import remembered
+from tidyfeed.operators.metrics import FUNNEL_COLUMNS
 from tidyfeed.plans import current
 from tidyfeed.plans.incremental import landing_days
-from tidyfeed.plans.jobs import ACCEPTED_SCHEMA
+from tidyfeed.plans.jobs import ACCEPTED_SCHEMA, REJECTED_VALIDATE_FIRST_SCHEMA
 from tidyfeed.sources import versions
 from tidyfeed.sources.tables import FEED_SCHEMA, read_feed
 
@@ -81,6 +82,28 @@ def test_a_version_stores_only_what_its_day_changes(spark, reviews, tmp_path):
     assert stored("2026_05_03") == {8, 9, 10}
 
 
+def test_a_text_changes_hands_and_comes_back(spark, tmp_path):
+    # Made-up reviews for the test: 5 lands after 10 but stands before it, and is edited on day 3.
+    text = "The food was great here"
+    rows = [
+        (10, on(1), "a", "web", text, None, 5), (12, on(1), "b", "web", text, None, None),
+        (5, on(2), "c", "web", text, None, 4), (20, on(3), "c", "web", "It was fine but too salty", None, 4),
+    ]
+    root = current.publish_by_day(spark, spark.createDataFrame(rows, FEED_SCHEMA), str(tmp_path))
+
+    def read(table, schema, label):
+        return versions.read_version(spark, root, table, schema, label).collect()
+
+    for label, accepted, rejected, counters in (
+        ("2026_05_02", {5}, {10: ["duplicate"], 12: ["duplicate", "invalid_rating"]}, (3, 1, 2, 2, 0, 1, 0, 0)),
+        ("2026_05_03", {10, 20}, {12: ["duplicate", "invalid_rating"]}, (3, 2, 1, 1, 0, 1, 0, 0)),
+    ):
+        found = read("accepted", ACCEPTED_SCHEMA, label)
+        assert {r.seq for r in found} == accepted and {r.dataset_version for r in found} == {label}
+        assert {r.seq: r.reject_reasons for r in read("rejected", REJECTED_VALIDATE_FIRST_SCHEMA, label)} == rejected
+        assert read("counters", ", ".join(f"{c} long" for c in FUNNEL_COLUMNS), label) == [counters]
+
+
 def test_a_stop_between_two_tables_leaves_the_earlier_version_current(spark, tmp_path):
     root, table = str(tmp_path), spark.range(3)
     versions.publish(spark, root, "1", {"a": table, "b": table})
