@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidyfeed.operators.annotate import accepted_rows, annotate_validate_first
-from tidyfeed.operators.keyed import remembered
+from tidyfeed.operators import keyed
+from tidyfeed.operators.keyed import remembered, rows_of
 from tidyfeed.operators.metrics import FUNNEL_COLUMNS
 from tidyfeed.plans import current
 from tidyfeed.plans.incremental import landing_days
@@ -82,7 +83,9 @@ def test_a_version_stores_only_what_its_day_changes(spark, reviews, tmp_path):
     assert stored("2026_05_03") == {8, 9, 10}
 
 
-def test_a_text_changes_hands_and_comes_back(spark, tmp_path):
+@pytest.mark.parametrize("few_keys", [keyed.FEW_KEYS, 0])
+def test_a_text_changes_hands_and_comes_back(spark, tmp_path, monkeypatch, few_keys):
+    monkeypatch.setattr(keyed, "FEW_KEYS", few_keys)
     # Made-up reviews for the test: 5 lands after 10 but stands before it, and is edited on day 3.
     text = "The food was great here"
     rows = [
@@ -104,6 +107,31 @@ def test_a_text_changes_hands_and_comes_back(spark, tmp_path):
         assert read("counters", ", ".join(f"{c} long" for c in FUNNEL_COLUMNS), label) == [counters]
 
 
+def test_reviews_whose_verdict_stays_are_not_stored_again(spark, tmp_path):
+    # Made-up reviews for the test: 5 takes the text from 10. The copies after 10 were duplicates before.
+    text = "The food was great here"
+    rows = [(seq, on(1), f"r{seq}", "web", text, None, 5) for seq in (10, 11, 12)]
+    rows += [(7, on(1), "r7", "web", text, None, None), (5, on(2), "r5", "web", text, None, 4)]
+    root = current.publish_by_day(spark, spark.createDataFrame(rows, FEED_SCHEMA), str(tmp_path))
+    folder = versions.lineages(spark, root)["2026_05_02"][-1]
+    stored = {t: {r.seq for r in spark.read.parquet(f"{folder}/{t}").collect()} for t in ("accepted", "rejected")}
+    assert stored == {"accepted": {5}, "rejected": {7, 10}}
+    rejected = versions.read_version(spark, root, "rejected", REJECTED_VALIDATE_FIRST_SCHEMA).collect()
+    assert {r.seq: r.reject_reasons for r in rejected} == {
+        7: ["duplicate", "invalid_rating"], 10: ["duplicate"], 11: ["duplicate"], 12: ["duplicate"],
+    }
+
+
+def test_rows_are_found_by_many_keys_as_by_few(spark, monkeypatch):
+    rows = spark.range(2000).select("id", F.when(F.col("id") % 10 > 0, F.concat(F.lit("t"), F.col("id") % 500)).alias("text"))
+    keys = spark.createDataFrame([("t1",), ("t499",), ("t10",), ("u",), (None,)], "text string")
+    want = {i for i in range(2000) if i % 500 in (1, 499)}
+    for few_keys in (keyed.FEW_KEYS, 0):
+        monkeypatch.setattr(keyed, "FEW_KEYS", few_keys)
+        found = rows_of(rows, keys, "text")
+        assert found.columns == ["id", "text"] and {r.id for r in found.collect()} == want
+
+
 def test_a_stop_between_two_tables_leaves_the_earlier_version_current(spark, tmp_path):
     root, table = str(tmp_path), spark.range(3)
     versions.publish(spark, root, "1", {"a": table, "b": table})

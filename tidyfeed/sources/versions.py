@@ -12,7 +12,7 @@ stored anew. Tables without seq are always whole.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -95,8 +95,15 @@ def read_tables(spark: SparkSession, folders: list[str], table: str, schema: Str
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_version(spark: SparkSession, root: str, table: str, schema: StructType | str, label: str | None = None) -> DataFrame:
-    """A table of the version ``label``, or of the current version: the one with the greatest label."""
+def read_version(
+    spark: SparkSession, root: str, table: str, schema: StructType | str, label: str | None = None,
+    pick: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """A table of the version ``label``, or of the current version: the one with the greatest label.
+
+    pick: takes the wanted rows from all stored ones, before those that are gone are left out. It keeps
+    every column.
+    """
     versions = lineages(spark, root)
     label = label or max(versions, default=None)
     if label not in versions:
@@ -104,9 +111,9 @@ def read_version(spark: SparkSession, root: str, table: str, schema: StructType
     folders = versions[label]
     whole = spark.read.schema(schema).parquet(f"{folders[-1]}/{table}")
     if len(folders) == 1 or "seq" not in whole.columns:
-        return whole
+        return pick(whole)
     withdrawn = read_tables(spark, folders[1:], "withdrawn", "seq long").groupBy("seq").agg(F.max(F.col("at") + 1).alias("last"))
-    rows, gone = read_tables(spark, folders, table, schema).alias("rows"), withdrawn.alias("gone")
+    rows, gone = pick(read_tables(spark, folders, table, schema)).alias("rows"), withdrawn.alias("gone")
     kept = rows.join(gone, (F.col("rows.seq") == F.col("gone.seq")) & (F.col("at") < F.col("last")), "left_anti").drop("at")
     stamp = latest_publications(spark, root)[label].dataset_version
     return kept.withColumn("dataset_version", F.lit(stamp)) if stamp and "dataset_version" in kept.columns else kept
